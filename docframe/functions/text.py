@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A coordinate as decimal text: optional sign, ASCII digits, optionally a point and digits.
 DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -50,7 +51,7 @@ def _canonical(texts: pd.Series) -> pd.Series:
     return texts.map(one)
 
 
-_canonical_udf = F.pandas_udf(_canonical, "string")
+_canonical_udf = F.pandas_udf(_canonical, T.StringType())
 
 
 def canonical_member_text(text: Column | str) -> Column:

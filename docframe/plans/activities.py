@@ -25,6 +25,7 @@ from docframe.functions import (
 from docframe.operators import explode_members, member_stats, prefix_max
 from docframe.plans.common import (
     SQL_ACTIVITY_DATE,
+    SQL_DURATION_KIND,
     SQL_MEMBER_ROWS,
     SQL_MEMBERS,
     SQL_SECONDS,
@@ -293,13 +294,7 @@ def duration_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DURATION_QUALITY_REPORT_SQL = f"""WITH k AS (SELECT
-  CASE WHEN duration IS NULL THEN 'null' WHEN duration = '' THEN 'empty'
-       WHEN NOT contains(duration, ':') THEN 'no_colon'
-       WHEN regexp_full_match(split_part(duration, ':', 1), '[+-]?[0-9]+')
-        AND regexp_full_match(split_part(duration, ':', 2), '[+-]?[0-9]+')
-       THEN CASE WHEN len(string_split(duration, ':')) = 2 THEN 'hours_minutes' ELSE 'extra_parts' END
-       ELSE 'unreadable' END AS kind,
+DURATION_QUALITY_REPORT_SQL = f"""WITH k AS (SELECT {SQL_DURATION_KIND} AS kind,
   coalesce(contains(vehicle, 'ISS'), false) AS station,
   coalesce(len({SQL_MEMBERS}), 0) > 0 AS has_crew FROM eva_records)
 SELECT kind, count(*) AS documents, count(*) FILTER (WHERE station) AS iss_documents,
@@ -427,6 +422,13 @@ def eva_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EVA_RECORD_QUALITY_SQL = f"""WITH f AS (SELECT *,
+  min(_id) OVER (PARTITION BY eva, country, crew, vehicle, date, duration, purpose) AS first_id FROM eva_records)
+SELECT _id, eva IS NULL AS eva_missing, CAST(coalesce(len({SQL_MEMBERS}), 0) AS INTEGER) AS nr_members,
+  coalesce(contains(vehicle, 'ISS'), false) AS is_station, ({SQL_ACTIVITY_DATE}) IS NOT NULL AS date_readable,
+  {SQL_DURATION_KIND} AS duration_kind, _id <> first_id AS is_reimport FROM f"""
+
+
 def late_activity_rows(spark: SparkSession, data_dir: str, allowance_days: int = 30) -> DataFrame:
     """Documents whose activity day is before the running watermark in ``_id`` (insert) order.
 

@@ -75,6 +75,12 @@ SQL_ACTIVITY_DATE = """CASE
   WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d')::DATE
   WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(date, '%m/%d/%Y')::DATE
   END"""
+SQL_DURATION_KIND = """CASE WHEN duration IS NULL THEN 'null' WHEN duration = '' THEN 'empty'
+       WHEN NOT contains(duration, ':') THEN 'no_colon'
+       WHEN regexp_full_match(split_part(duration, ':', 1), '[+-]?[0-9]+')
+        AND regexp_full_match(split_part(duration, ':', 2), '[+-]?[0-9]+')
+       THEN CASE WHEN len(string_split(duration, ':')) = 2 THEN 'hours_minutes' ELSE 'extra_parts' END
+       ELSE 'unreadable' END"""
 SQL_STATION_MEMBER_ROWS = f"""station_member_rows AS (
   SELECT r.*, m.member, {SQL_SECONDS_ZERO} AS secs
   FROM eva_records r, unnest({SQL_MEMBERS}) AS m(member)

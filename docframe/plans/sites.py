@@ -238,6 +238,15 @@ def site_zipcode_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("issue").isNotNull())
 
 
+SITE_ZIPCODE_CHECK_SQL = """WITH z AS (SELECT facility, center, zipcode,
+  CASE WHEN json_valid(location.human_address) THEN json_extract_string(location.human_address, '$.zip') END AS address_zip
+  FROM sites),
+i AS (SELECT *, CASE WHEN zipcode IS NOT NULL AND NOT regexp_full_match(zipcode, '[0-9]{5}(-[0-9]{4})?') THEN 'bad_format'
+  WHEN zipcode IS NOT NULL AND address_zip IS NOT NULL AND substr(zipcode, 1, 5) <> address_zip THEN 'address_mismatch'
+  END AS issue FROM z)
+SELECT * FROM i WHERE issue IS NOT NULL"""
+
+
 def site_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row: missing center, canonical status, URL present, coordinates usable, zip well formed, updated."""
     df = sites(spark, data_dir)
