@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docframe.functions import (
     activity_date,
+    canonical_member_text,
     date_layout,
     duration_kind,
     duration_seconds,
@@ -448,3 +449,82 @@ LATE_ACTIVITY_ROWS_SQL = f"""WITH d AS (SELECT _id, {SQL_ACTIVITY_DATE} AS activ
 w AS (SELECT _id, activity_date, CAST(max(activity_date) OVER (ORDER BY _id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 DAY AS DATE) AS watermark_date FROM d)
 SELECT _id, activity_date, watermark_date, CAST(datediff('day', activity_date, watermark_date) AS INTEGER) AS days_late
 FROM w WHERE activity_date < watermark_date"""
+
+# ---------------------------------------------------------------- sketches and samples
+
+
+def _station_rows_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_member_rows(records(spark, data_dir), "ISS", "zero")
+
+
+def crew_member_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Exact station member rows and a HyperLogLog++ estimate of distinct member texts.
+
+    ``rsd`` is the sketch's relative standard deviation; the default keeps the estimate
+    within 5% with overwhelming probability. The sketch is merged map-side, so the
+    shuffle carries one small register array per task.
+    """
+    rows = _station_rows_zero(spark, data_dir)
+    return rows.agg(
+        F.count(F.lit(1)).alias("member_rows"), F.approx_count_distinct("member", rsd).alias("distinct_members")
+    )
+
+
+def member_duration_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per station member: exact rows, and approximate median and 90th percentile of seconds.
+
+    Quantile summaries (Greenwald-Khanna) have rank error at most ``rows / accuracy``;
+    they are combinable, so a member holding a large share of rows is summarized in
+    parts before the shuffle.
+    """
+    rows = _station_rows_zero(spark, data_dir)
+    q = F.percentile_approx("duration_seconds", [0.5, 0.9], accuracy)
+    out = rows.groupBy("member").agg(F.count(F.lit(1)).alias("nr_evas"), q.alias("_q"))
+    return out.select(
+        "member", "nr_evas", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90")
+    )
+
+
+def top_members_approx(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
+    """Heavy hitters: members holding at least ``support`` of all station member rows.
+
+    Counts come from a combinable per-member count (map-side partial aggregation, so
+    the shuffle carries one row per member and task) and are exact, which meets any
+    error bound; the threshold is applied against the total in the same plan.
+    """
+    rows = _station_rows_zero(spark, data_dir)
+    counts = rows.groupBy("member").agg(F.count(F.lit(1)).alias("est_rows"))
+    total = rows.agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.crossJoin(F.broadcast(total)).where(F.col("est_rows") >= F.lit(support) * F.col("_n"))
+    return hot.select("member", "est_rows")
+
+
+def mean_duration_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Mean seconds per station member row estimated from a seeded Bernoulli sample.
+
+    Each member row is kept independently with probability ``fraction``; the standard
+    error is the sample standard deviation over the square root of the sample size.
+    """
+    rows = _station_rows_zero(spark, data_dir).select("duration_seconds")
+    sample = rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    out = sample.agg(
+        F.count(F.lit(1)).alias("sample_rows"),
+        F.avg(F.col("duration_seconds").cast("double")).alias("est_mean"),
+        F.stddev_samp(F.col("duration_seconds").cast("double")).alias("_sd"),
+    )
+    return out.select("sample_rows", "est_mean", (F.col("_sd") / F.sqrt("sample_rows")).alias("std_error"))
+
+
+def member_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical member forms (NFKC, blanks collapsed, lower case) spelled two or more ways.
+
+    Member texts are counted first, so the Unicode normalization (a pandas function)
+    runs once per distinct text, not once per row.
+    """
+    rows = explode_members(records(spark, data_dir), "crew", "member")
+    per_text = rows.groupBy("member").agg(F.count(F.lit(1)).alias("n"))
+    keyed = per_text.withColumn("canonical", canonical_member_text("member"))
+    groups = keyed.groupBy("canonical").agg(
+        F.array_sort(F.collect_list("member")).alias("variants"), F.sum("n").alias("mentions")
+    )
+    return groups.where(F.size("variants") >= 2).select("canonical", "variants", F.col("mentions").cast("long"))
