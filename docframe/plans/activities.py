@@ -528,3 +528,78 @@ def member_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("member")).alias("variants"), F.sum("n").alias("mentions")
     )
     return groups.where(F.size("variants") >= 2).select("canonical", "variants", F.col("mentions").cast("long"))
+
+# ---------------------------------------------------------------- incremental statistics
+
+
+def _latest_run(spark: SparkSession, state_dir: str) -> int | None:
+    from docframe.sources.files import list_names
+
+    runs = []
+    for name in list_names(spark, state_dir):
+        if name.startswith("run=") and "position" in list_names(spark, f"{state_dir}/{name}"):
+            runs.append(int(name.split("=", 1)[1]))
+    return max(runs) if runs else None
+
+
+def update_crew_stats(
+    spark: SparkSession, activities: DataFrame, state_dir: str, results: Collection, until_id: str | None = None
+) -> DataFrame:
+    """One incremental run of the per-member station statistics.
+
+    Reads only documents with ``_id`` after the last processed one (and up to
+    ``until_id``); the filter on ``_id`` reaches the Parquet scan. Running sums, counts
+    and extremes per member are merged with the previous run's state and written as a
+    new run folder; the run's position file is written last and marks it complete, so
+    a run stopped midway is simply ignored. The published results replace ``results``.
+    """
+    last = _latest_run(spark, state_dir)
+    fresh = activities
+    previous = None
+    if last is not None:
+        base = f"{state_dir}/run={last}"
+        last_id = spark.read.parquet(f"{base}/position").first()["last_id"]
+        if last_id is not None:
+            fresh = fresh.where(F.col("_id") > F.lit(last_id))
+        previous = spark.read.parquet(f"{base}/stats")
+    if until_id is not None:
+        fresh = fresh.where(F.col("_id") <= F.lit(until_id))
+    rows = station_member_rows(fresh, "ISS", "zero")
+    partial = rows.groupBy("member").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("duration_seconds").alias("total"),
+        F.max("duration_seconds").alias("hi"),
+        F.min("duration_seconds").alias("lo"),
+    )
+    if previous is not None:
+        partial = partial.unionByName(previous).groupBy("member").agg(
+            F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("hi").alias("hi"), F.min("lo").alias("lo")
+        )
+    run = 0 if last is None else last + 1
+    out = f"{state_dir}/run={run}"
+    partial.write.mode("overwrite").parquet(f"{out}/stats")
+    stats = spark.read.parquet(f"{out}/stats")
+    results.overwrite(
+        stats.select(
+            F.col("member").alias("crew"),
+            F.col("n").cast("long").alias("nr_iss_evas"),
+            F.col("hi").alias("max_duration"),
+            F.round(F.col("total") / F.col("n")).alias("average_duration"),
+            F.col("lo").alias("min_duration"),
+        )
+    )
+    position = fresh.agg(F.max("_id").alias("last_id"))
+    if last is not None:
+        position = position.select(F.coalesce("last_id", F.lit(last_id)).alias("last_id"))
+    position.write.mode("overwrite").parquet(f"{out}/position")
+    return results.read(spark, CREW_STATS_SCHEMA).orderBy(F.desc("nr_iss_evas"), F.asc("crew"))
+
+
+def crew_stats_incremental(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, results: Collection | None = None
+) -> DataFrame:
+    """Bring the incremental per-member statistics up to date with everything inserted so far."""
+    base = run_dir(spark, "crew_stats_incremental")
+    return update_crew_stats(
+        spark, records(spark, data_dir), state_dir or f"{base}/state", results or Collection(f"{base}/results")
+    )

@@ -174,6 +174,66 @@ def crew_stats_after_import(
     target.append(stats)
     return target.read(spark)
 
+def import_restartable(
+    spark: SparkSession, payloads: DataFrame, collection: str, chunks: int = 4, max_chunks: int | None = None
+) -> int:
+    """Validated import that can be stopped at any moment and started again.
+
+    The collection is a folder of commit folders. A payload is committed when its
+    records are in the collection; each run imports only accepted payloads that are not
+    yet there. Pending payloads are split into ``chunks`` by payload id; each chunk is
+    written completely to a hidden staging folder and then published with one rename,
+    so readers never see part of a payload and a stop loses at most the chunk being
+    written. ``max_chunks`` bounds the work of one run. Returns the chunks committed.
+    """
+    from docframe.sources.files import list_names, publish
+
+    judged = judge_activity_payloads(payloads.dropDuplicates(["payload_id"]))
+    pending = judged.where(F.col("verdict") == "accepted")
+    if any(n.startswith("commit=") for n in list_names(spark, collection)):
+        done = spark.read.parquet(collection).select("payload_id").distinct()
+        pending = pending.join(done, "payload_id", "left_anti")
+    pending = pending.withColumn("_chunk", F.pmod(F.xxhash64("payload_id"), F.lit(chunks)))
+    run = run_dir(spark, "run").rsplit("/", 1)[1]
+    committed = 0
+    for chunk in range(chunks):
+        if max_chunks is not None and committed >= max_chunks:
+            break
+        records = decode_activity_payloads(pending.where(F.col("_chunk") == chunk))
+        staged = f"{collection.rstrip('/')}/_staging/{run}-{chunk}"
+        obs = Observation()
+        records.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(staged)
+        if int(obs.get["n"]) == 0:
+            continue
+        publish(spark, staged, f"{collection.rstrip('/')}/commit={run}-{chunk}")
+        committed += 1
+    return committed
+
+
+def import_restart(spark: SparkSession, data_dir: str, collection: str | None = None) -> DataFrame:
+    """Run the restartable import until nothing is pending; return the imported records."""
+    collection = collection or run_dir(spark, "import_restart")
+    payloads = read_table(spark, data_dir, "eva_payloads")
+    while import_restartable(spark, payloads, collection, max_chunks=2) > 0:
+        pass
+    return spark.read.parquet(collection).select("payload_id", "position", *ACTIVITY_FIELDS)
+
+
+def fetch_endpoint_payloads(spark: SparkSession, data_dir: str, target: Collection | None = None, timeout: float = 10.0) -> DataFrame:
+    """Fetch the document behind every enabled endpoint on the executors and store one payload row each.
+
+    The responses are written before anything reads them, so a retried task cannot make
+    two different versions of a payload visible. Failed fetches are stored with their
+    error and a null body, as the payload tables record failed fetches.
+    """
+    from docframe.sources.fetch import fetch_payloads
+
+    target = target or Collection(run_dir(spark, "fetched"))
+    endpoints = read_table(spark, data_dir, "endpoints").where(F.col("enabled"))
+    target.append(fetch_payloads(endpoints, timeout=timeout))
+    return target.read(spark)
+
+
 # ---------------------------------------------------------------- site payloads
 
 
