@@ -22,6 +22,7 @@ from docframe.functions.registry import register_functions
 from docframe.functions.text import (
     canonical_member_text,
     collapse_blanks,
+    fold_accents,
     is_decimal_text,
     is_zipcode,
     trim_blanks,
@@ -38,6 +39,7 @@ __all__ = [
     "duration_seconds",
     "duration_seconds_or_zero",
     "duration_seconds_strict",
+    "fold_accents",
     "is_decimal_text",
     "is_station",
     "is_zipcode",

@@ -61,3 +61,25 @@ def canonical_member_text(text: Column | str) -> Column:
     function; apply it to distinct names, not to every row.
     """
     return _canonical_udf(_col(text))
+
+
+def _folded(texts: pd.Series) -> pd.Series:
+    import unicodedata
+
+    def one(s):
+        if s is None:
+            return None
+        return "".join(ch for ch in unicodedata.normalize("NFKD", s) if not unicodedata.combining(ch))
+
+    return texts.map(one)
+
+
+_folded_udf = F.pandas_udf(_folded, T.StringType())
+
+
+def fold_accents(text: Column | str) -> Column:
+    """The text with accents and other combining marks removed ('Métael' gives 'Metael').
+
+    An Arrow-batched pandas function; apply it to distinct texts.
+    """
+    return _folded_udf(_col(text))
