@@ -2,8 +2,9 @@
 
 Every round is a join plus a combinable aggregation, so a node with a very large
 neighbourhood is reduced map-side and its join key is split by adaptive execution.
-Rounds cut their lineage with a reliable checkpoint into the session's checkpoint
-folder, so a lost executor recomputes at most one round.
+Each round is written as a table below the shared folder named by
+``spark.checkpoint.dir`` and read back, which cuts the lineage: a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docframe.session import Rounds
+
 
 def symmetric(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every undirected edge, without self loops or repeats."""
@@ -27,7 +30,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     each node to the label of its label (pointer jumping), which shortens long chains
     quickly. Rounds repeat until no label changes.
     """
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    rounds = Rounds(nodes.sparkSession, "components", keep=3)
+    labels = rounds.write(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         seen = edges.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("_nl")), "dst")
         nearest = seen.groupBy("src").agg(F.min("_nl").alias("_nl"))
@@ -38,7 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         jumped = step.join(target, step["label"] == target["_t"], "left").select(
             "id", "_old", F.least("label", F.coalesce("_tl", "label")).alias("label")
         )
-        jumped = jumped.checkpoint()
+        jumped = rounds.write(jumped)
         changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped.select("id", "label")
         if changed == 0:
@@ -49,20 +53,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 def hop_distances(nodes: DataFrame, edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
     """Fewest edges from ``source`` to every reachable node (breadth-first, one round per hop).
 
-    The frontier of each round is checkpointed; adaptive execution broadcasts it when
-    it is small and shuffles it when it is not.
+    Each round's new frontier is written as a table, and the visited set is the union
+    of those tables, so no round re-reads more than the tables themselves; adaptive
+    execution broadcasts a small frontier and shuffles a large one.
     """
-    visited = nodes.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("hops")).checkpoint()
+    rounds = Rounds(nodes.sparkSession, "hops", keep=1 << 30)
+    visited = rounds.write(nodes.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("hops")))
     frontier = visited
     hop = 0
     while hop < max_rounds:
         hop += 1
         reached = edges.join(frontier.select(F.col("id").alias("src")), "src").select(F.col("dst").alias("id"))
         fresh = reached.distinct().join(visited, "id", "left_anti").select("id", F.lit(hop).alias("hops"))
-        fresh = fresh.checkpoint()
+        fresh = rounds.write(fresh)
         if fresh.limit(1).count() == 0:
             return visited
-        visited = visited.unionByName(fresh).checkpoint()
+        visited = visited.unionByName(fresh)
         frontier = fresh
     raise RuntimeError(f"search did not finish within {max_rounds} rounds")
 
@@ -71,40 +77,41 @@ def weighted_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_rounds: int = 500,
-    rounds_per_check: int = 4,
+    tol: float = 1e-11,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Stationary rank of a weighted random walk with teleport (PageRank).
 
     ``edges`` has ``src``, ``dst`` and weight ``w`` in both directions. A node without
-    edges spreads its rank evenly over all nodes. Power iteration runs until the L1
-    change over ``rounds_per_check`` rounds falls below ``tol``; the rank mass of
-    edgeless nodes is a one-row aggregate joined in, so no value passes through the
-    Python driver between rounds.
+    edges spreads its rank evenly over all nodes. Each round joins the checkpointed
+    ranks with the edge shares and sums the flow per target. Ranks always sum to 1, so
+    the even share of edgeless nodes is ``(1 - sum)/n``: one scalar, read with the
+    convergence check from the checkpointed round and added in the next round. A round
+    therefore costs one job and one scan of its own output. Rounds stop when an
+    upper bound of the L1 change falls below ``tol``.
     """
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    share = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).checkpoint()
-    edgeless = nodes.join(out_weight.select(F.col("src").alias("id")), "id", "left_anti").checkpoint()
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    rounds = Rounds(nodes.sparkSession, "rank", keep=3)
+    share = rounds.write(edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")))
+    rounds.keep_first()
     base = (1.0 - damping) / n
-    for r in range(max_rounds):
-        previous = ranks
-        for _ in range(rounds_per_check):
-            spread = edgeless.join(ranks, "id").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
-            flow = share.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
-                F.sum(F.col("rank") * F.col("p")).alias("_c")
-            )
-            ranks = (
-                nodes.join(flow, nodes["id"] == flow["dst"], "left")
-                .crossJoin(F.broadcast(spread))
-                .select("id", (F.lit(base) + F.lit(damping) * (F.coalesce("_c", F.lit(0.0)) + F.col("_d") / n)).alias("rank"))
-            )
-        ranks = ranks.checkpoint()
-        delta = ranks.join(previous.select("id", F.col("rank").alias("_p")), "id").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_p")))
-        ).first()[0]
-        if delta is not None and delta < tol:
-            return ranks
-    return ranks
+    step = rounds.write(nodes.select("id", F.lit(1.0 / n).alias("_r"), F.lit(0.0).alias("_p")))
+    added = 0.0
+    for _ in range(max_rounds):
+        full = step.select("id", (F.col("_r") + F.lit(added)).alias("rank"))
+        flow = share.join(full.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
+            F.sum(F.col("rank") * F.col("p")).alias("_c")
+        )
+        step = (
+            full.join(flow, full["id"] == flow["dst"], "left")
+            .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("_r"), F.col("rank").alias("_p"))
+        )
+        step = rounds.write(step)
+        total, change = step.agg(
+            F.sum("_r"), F.sum(F.abs(F.col("_r") + F.lit(added) - F.col("_p")))
+        ).first()
+        previous, added = added, (1.0 - total) / n
+        if change + n * abs(added - previous) < tol:
+            break
+    return step.select("id", (F.col("_r") + F.lit(added)).alias("rank"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docframe.functions import split_members
 from docframe.operators.graph import connected_components, hop_distances, symmetric, weighted_rank
 from docframe.plans.common import records
-from docframe.session import shared_dir
+from docframe.session import shared_dir, stored
 
 
 def member_links(activities: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,8 +32,7 @@ def crew_partner_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member with the smallest member text of its component and the component size."""
     shared_dir(spark)
     nodes, links = member_links(records(spark, data_dir))
-    nodes = nodes.checkpoint()
-    labels = connected_components(nodes, symmetric(links))
+    labels = connected_components(stored(nodes, "member_nodes"), stored(symmetric(links), "member_links"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     out = labels.join(sizes, "label")
     return out.select(F.col("id").alias("member"), F.col("label").alias("component"), "component_size")
@@ -44,7 +43,7 @@ def crew_partner_distance(spark: SparkSession, data_dir: str, source: str = "Mar
     """Fewest shared-activity links from ``source`` to every member reachable from it."""
     shared_dir(spark)
     nodes, links = member_links(records(spark, data_dir))
-    dist = hop_distances(nodes.checkpoint(), symmetric(links), source)
+    dist = hop_distances(stored(nodes, "member_nodes"), stored(symmetric(links), "member_links"), source)
     return dist.select(F.col("id").alias("member"), F.col("hops").cast("int").alias("hops"))
 
 
@@ -52,8 +51,8 @@ def crew_partner_rank(spark: SparkSession, data_dir: str, damping: float = 0.85)
     """Weighted PageRank of members over shared-activity links, with each member's partner count."""
     shared_dir(spark)
     nodes, links = member_links(records(spark, data_dir))
-    links = links.checkpoint()
-    ranks = weighted_rank(nodes.checkpoint(), links, damping)
+    links = stored(links, "member_links")
+    ranks = weighted_rank(stored(nodes, "member_nodes"), links, damping)
     partners = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("partners"))
     out = ranks.join(partners, "id", "left")
     return out.select(F.col("id").alias("member"), "rank", F.coalesce("partners", F.lit(0)).cast("long").alias("partners"))

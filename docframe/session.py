@@ -42,3 +42,51 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+class Rounds:
+    """Tables written by the rounds of one iterative job, below the shared folder.
+
+    ``write`` stores a round's result and returns it read back, which cuts the lineage
+    after computing the round once (an eager checkpoint computes it twice). Folders of
+    rounds that are no longer needed are removed; only folders this object wrote are
+    ever touched.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, keep: int = 2):
+        self.spark = spark
+        self.base = run_dir(spark, label)
+        self.keep = keep
+        self._written: list[str] = []
+        self._pinned: set[str] = set()
+
+    def keep_first(self) -> None:
+        """Keep every table written so far for the whole job (such as fixed inputs)."""
+        self._pinned.update(p for p in self._written if p is not None)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.base}/round-{len(self._written):05d}"
+        df.write.mode("errorifexists").parquet(path)
+        self._written.append(path)
+        self._forget()
+        return self.spark.read.parquet(path)
+
+    def _forget(self) -> None:
+        live = [p for p in self._written if p is not None and p not in self._pinned]
+        for p in live[: max(len(live) - self.keep, 0)]:
+            jvm = self.spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(p)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._written[self._written.index(p)] = None
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a table below the shared folder and return it read back.
+
+    Used to cut lineage before a result is read several times; unlike an eager
+    checkpoint, the plan is computed only once.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
