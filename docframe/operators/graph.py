@@ -9,7 +9,7 @@ recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from docframe.session import Rounds
@@ -42,8 +42,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         jumped = step.join(target, step["label"] == target["_t"], "left").select(
             "id", "_old", F.least("label", F.coalesce("_tl", "label")).alias("label")
         )
-        jumped = rounds.write(jumped)
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        obs = Observation()
+        jumped = rounds.write(jumped.observe(obs, F.sum((F.col("label") != F.col("_old")).cast("long")).alias("changed")))
+        changed = obs.get["changed"] or 0
         labels = jumped.select("id", "label")
         if changed == 0:
             return labels
@@ -83,11 +84,11 @@ def weighted_rank(
     """Stationary rank of a weighted random walk with teleport (PageRank).
 
     ``edges`` has ``src``, ``dst`` and weight ``w`` in both directions. A node without
-    edges spreads its rank evenly over all nodes. Each round joins the checkpointed
+    edges spreads its rank evenly over all nodes. Each round joins the stored
     ranks with the edge shares and sums the flow per target. Ranks always sum to 1, so
-    the even share of edgeless nodes is ``(1 - sum)/n``: one scalar, read with the
-    convergence check from the checkpointed round and added in the next round. A round
-    therefore costs one job and one scan of its own output. Rounds stop when an
+    the even share of edgeless nodes is ``(1 - sum)/n``: one scalar, observed while the
+    round is written and added in the next round. A round therefore costs one job,
+    whose write also measures the sum and the change. Rounds stop when an
     upper bound of the L1 change falls below ``tol``.
     """
     n = nodes.count()
@@ -107,10 +108,11 @@ def weighted_rank(
             full.join(flow, full["id"] == flow["dst"], "left")
             .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("_r"), F.col("rank").alias("_p"))
         )
-        step = rounds.write(step)
-        total, change = step.agg(
-            F.sum("_r"), F.sum(F.abs(F.col("_r") + F.lit(added) - F.col("_p")))
-        ).first()
+        obs = Observation()
+        step = rounds.write(
+            step.observe(obs, F.sum("_r").alias("total"), F.sum(F.abs(F.col("_r") + F.lit(added) - F.col("_p"))).alias("change"))
+        )
+        total, change = obs.get["total"], obs.get["change"]
         previous, added = added, (1.0 - total) / n
         if change + n * abs(added - previous) < tol:
             break
