@@ -38,7 +38,7 @@ from docframe.plans.common import (
     station_member_rows,
 )
 from docframe.schemas import ACTIVITY_FIELDS, CREW_STATS_SCHEMA
-from docframe.session import run_dir
+from docframe.session import run_dir, stored
 from docframe.sources import Collection
 
 # ---------------------------------------------------------------- scans and row-level jobs
@@ -490,13 +490,13 @@ def top_members_approx(spark: SparkSession, data_dir: str, support: float = 0.01
 
     Counts come from a combinable per-member count (map-side partial aggregation, so
     the shuffle carries one row per member and task) and are exact, which meets any
-    error bound; the threshold is applied against the total in the same plan.
+    error bound. The counts are stored once; their total is a scalar that sets the
+    threshold of the final filter.
     """
     rows = _station_rows_zero(spark, data_dir)
-    counts = rows.groupBy("member").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = rows.agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.crossJoin(F.broadcast(total)).where(F.col("est_rows") >= F.lit(support) * F.col("_n"))
-    return hot.select("member", "est_rows")
+    counts = stored(rows.groupBy("member").agg(F.count(F.lit(1)).alias("est_rows")), "member_counts")
+    total = counts.agg(F.sum("est_rows")).first()[0] or 0
+    return counts.where(F.col("est_rows") >= F.lit(support * total))
 
 
 def mean_duration_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
