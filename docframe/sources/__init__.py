@@ -1,6 +1,7 @@
 """Reading and writing record collections and fetched JSON payloads."""
 
 from docframe.sources.collections import Collection, WriteReport
+from docframe.sources.json_files import read_flat_site_documents, read_site_documents, write_site_documents
 from docframe.sources.payloads import (
     ACTIVITY_KEYS,
     classify_site_payloads,
@@ -17,4 +18,7 @@ __all__ = [
     "decode_activity_payloads",
     "judge_activity_payloads",
     "parse_site_payloads",
+    "read_flat_site_documents",
+    "read_site_documents",
+    "write_site_documents",
 ]
