@@ -603,3 +603,21 @@ def crew_stats_incremental(
     return update_crew_stats(
         spark, records(spark, data_dir), state_dir or f"{base}/state", results or Collection(f"{base}/results")
     )
+
+
+def member_monthly_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station member and month of the activity day (null when undated): activities and seconds.
+
+    Seconds follow the zero rule (unreadable durations count 0); months are the first
+    day of the month as a date.
+    """
+    rows = _station_rows_zero(spark, data_dir)
+    month = F.trunc(activity_date("date"), "month")
+    return rows.groupBy("member", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("nr_evas"), F.sum("duration_seconds").alias("total_seconds")
+    )
+
+
+MEMBER_MONTHLY_TIME_SQL = f"""WITH {SQL_STATION_MEMBER_ROWS}
+SELECT member, CAST(date_trunc('month', {SQL_ACTIVITY_DATE}) AS DATE) AS month, count(*) AS nr_evas, sum(secs) AS total_seconds
+FROM station_member_rows GROUP BY ALL"""

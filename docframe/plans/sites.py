@@ -297,3 +297,23 @@ def sites_stratified_sample(spark: SparkSession, data_dir: str, k: int = 10, see
         "latitude",
         "longitude",
     )
+
+
+def sites_by_state_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exact state text: site rows, rows that reports count as active, other rows, and the newest update.
+
+    Shows regions whose records went stale: many rows, few active ones, an old newest update.
+    """
+    df = sites(spark, data_dir)
+    active = F.coalesce(F.col("status") == "Active", F.lit(False))
+    return df.groupBy("state").agg(
+        F.count(F.lit(1)).alias("nr_sites"),
+        F.sum(active.cast("long")).alias("active_sites"),
+        F.sum((~active).cast("long")).alias("other_sites"),
+        F.max("last_update").alias("newest_update"),
+    )
+
+
+SITES_BY_STATE_ACTIVITY_SQL = """SELECT state, count(*) AS nr_sites, count(*) FILTER (WHERE status = 'Active') AS active_sites,
+  count(*) FILTER (WHERE status IS NULL OR status <> 'Active') AS other_sites, max(last_update) AS newest_update
+FROM sites GROUP BY state"""

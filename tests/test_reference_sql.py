@@ -52,6 +52,8 @@ CASES = [
     (S.site_zipcode_check, S.SITE_ZIPCODE_CHECK_SQL),
     (S.site_record_quality, S.SITE_RECORD_QUALITY_SQL),
     (P.payload_fetch_summary, P.PAYLOAD_FETCH_SUMMARY_SQL),
+    (A.member_monthly_time, A.MEMBER_MONTHLY_TIME_SQL),
+    (S.sites_by_state_activity, S.SITES_BY_STATE_ACTIVITY_SQL),
 ]
 
 
