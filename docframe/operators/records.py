@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docframe.session import stored
+
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column], extra: dict | None = None) -> DataFrame:
     """One row per key: the row that is greatest by ``order`` (nulls lowest).
@@ -24,12 +26,14 @@ def prefix_max(df: DataFrame, order_col: str, value: Column, name: str, slices:
     """Add ``name``: the greatest ``value`` over all rows earlier in ``order_col`` order.
 
     A distributed exclusive prefix scan: rows are range-partitioned into ``slices``
-    ordered slices; each slice computes its own running maximum, and the maxima of the
+    ordered slices, written once as a table; each slice computes its own running maximum, and the maxima of the
     earlier slices (one row per slice, so the small side is bounded by ``slices``) are
     joined in. No step sees more than one slice, unlike a window without a partition.
     """
     ranged = df.repartitionByRange(slices, F.col(order_col)).withColumn("_slice", F.spark_partition_id())
-    ranged = ranged.withColumn("_v", value)
+    # The slice of a row depends on where the range shuffle put it; store the assignment
+    # once so that the running maxima and the per-slice maxima see the same slices.
+    ranged = stored(ranged.withColumn("_v", value), "prefix_slices")
     within = Window.partitionBy("_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_run", F.max("_v").over(within))
     per_slice = ranged.groupBy("_slice").agg(F.max("_v").alias("_slice_max"))
