@@ -21,7 +21,7 @@ from docframe.sources import (
     Collection,
     classify_site_payloads,
     decode_activity_payloads,
-    judge_activity_payloads,
+    check_activity_payloads,
     parse_site_payloads,
 )
 from docframe.sources.payloads import bad_activity_elements
@@ -36,17 +36,17 @@ def activity_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eva_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per payload: accepted, rejected with the first broken rule, or empty."""
-    judged = judge_activity_payloads(activity_payloads(spark, data_dir))
-    return judged.select(
+    checked = check_activity_payloads(activity_payloads(spark, data_dir))
+    return checked.select(
         "payload_id", "endpoint_id", "fetched_at", "elements", "accepted_records", "verdict", "reason"
     )
 
 
 def eva_payload_bad_elements(spark: SparkSession, data_dir: str, quarantine: Collection | None = None) -> DataFrame:
     """The elements that make payloads fail, with the reason for each, written to a quarantine table."""
-    judged = judge_activity_payloads(activity_payloads(spark, data_dir))
+    checked = check_activity_payloads(activity_payloads(spark, data_dir))
     target = quarantine or Collection(run_dir(spark, "quarantine"))
-    target.append(bad_activity_elements(judged))
+    target.append(bad_activity_elements(checked))
     return target.read(spark)
 
 
@@ -59,23 +59,23 @@ class ImportReport:
     written: bool
 
 
-def stage_accepted_records(judged: DataFrame, staging: Collection) -> tuple[DataFrame, int, int]:
+def stage_accepted_records(checked: DataFrame, staging: Collection) -> tuple[DataFrame, int, int]:
     """Write the records of accepted payloads to ``staging``; return them with the counts.
 
     The rejected-payload count is observed in the same pass that stages the records.
     """
     obs = Observation()
-    observed = judged.observe(obs, F.sum((F.col("verdict") == "rejected").cast("long")).alias("rejected"))
+    observed = checked.observe(obs, F.sum((F.col("verdict") == "rejected").cast("long")).alias("rejected"))
     decoded = decode_activity_payloads(observed)
     report = staging.overwrite(decoded)
-    spark = judged.sparkSession
+    spark = checked.sparkSession
     rejected = int(obs.get.get("rejected") or 0)
     return staging.read(spark, decoded.schema), report.rows, rejected
 
 
-def import_payloads(judged: DataFrame, target: Collection, staging: Collection) -> tuple[DataFrame, ImportReport]:
+def import_payloads(checked: DataFrame, target: Collection, staging: Collection) -> tuple[DataFrame, ImportReport]:
     """Validated append: stage accepted records, then append them to ``target`` if any."""
-    staged, n, rejected = stage_accepted_records(judged, staging)
+    staged, n, rejected = stage_accepted_records(checked, staging)
     if n == 0:
         return staged, ImportReport(0, rejected, False)
     target.append(staged.select(*ACTIVITY_FIELDS))
@@ -88,8 +88,8 @@ def import_activities(spark: SparkSession, data_dir: str, target: Collection | N
     Returns the imported records with their payload id and 0-based position.
     """
     base = run_dir(spark, "import")
-    judged = judge_activity_payloads(activity_payloads(spark, data_dir))
-    staged, _ = import_payloads(judged, target or Collection(f"{base}/collection"), Collection(f"{base}/staged"))
+    checked = check_activity_payloads(activity_payloads(spark, data_dir))
+    staged, _ = import_payloads(checked, target or Collection(f"{base}/collection"), Collection(f"{base}/staged"))
     return staged
 
 
@@ -104,8 +104,8 @@ def import_activities_replace(
     base = run_dir(spark, "import_replace")
     current = current or activity_collection(data_dir)
     target = target or Collection(f"{base}/collection")
-    judged = judge_activity_payloads(activity_payloads(spark, data_dir))
-    staged, n, _ = stage_accepted_records(judged, Collection(f"{base}/staged"))
+    checked = check_activity_payloads(activity_payloads(spark, data_dir))
+    staged, n, _ = stage_accepted_records(checked, Collection(f"{base}/staged"))
     if n == 0:
         return bind(current.read(spark), ACTIVITY_SCHEMA)
     target.overwrite(staged.select(*ACTIVITY_FIELDS))
@@ -114,8 +114,8 @@ def import_activities_replace(
 
 def accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records of accepted payloads with payload id, position and fetch time."""
-    judged = judge_activity_payloads(activity_payloads(spark, data_dir))
-    return decode_activity_payloads(judged, keep=["payload_id", "fetched_at"])
+    checked = check_activity_payloads(activity_payloads(spark, data_dir))
+    return decode_activity_payloads(checked, keep=["payload_id", "fetched_at"])
 
 
 def activities_upsert_by_eva(spark: SparkSession, data_dir: str, target: Collection | None = None) -> DataFrame:
@@ -164,8 +164,8 @@ def crew_stats_after_import(
 
     base = run_dir(spark, "stats_after_import")
     appended = appended or Collection(f"{base}/appended")
-    judged = judge_activity_payloads(activity_payloads(spark, data_dir))
-    _, report = import_payloads(judged, appended, Collection(f"{base}/staged"))
+    checked = check_activity_payloads(activity_payloads(spark, data_dir))
+    _, report = import_payloads(checked, appended, Collection(f"{base}/staged"))
     combined = bind(activity_collection(data_dir).read(spark), ACTIVITY_SCHEMA)
     if report.written:
         combined = combined.unionByName(bind(appended.read(spark), ACTIVITY_SCHEMA))
@@ -188,8 +188,8 @@ def import_restartable(
     """
     from docframe.sources.files import list_names, publish
 
-    judged = judge_activity_payloads(payloads.dropDuplicates(["payload_id"]))
-    pending = judged.where(F.col("verdict") == "accepted")
+    checked = check_activity_payloads(payloads.dropDuplicates(["payload_id"]))
+    pending = checked.where(F.col("verdict") == "accepted")
     if any(n.startswith("commit=") for n in list_names(spark, collection)):
         done = spark.read.parquet(collection).select("payload_id").distinct()
         pending = pending.join(done, "payload_id", "left_anti")

@@ -6,7 +6,7 @@ from docframe.sources.payloads import (
     ACTIVITY_KEYS,
     classify_site_payloads,
     decode_activity_payloads,
-    judge_activity_payloads,
+    check_activity_payloads,
     parse_site_payloads,
 )
 
@@ -16,7 +16,7 @@ __all__ = [
     "WriteReport",
     "classify_site_payloads",
     "decode_activity_payloads",
-    "judge_activity_payloads",
+    "check_activity_payloads",
     "parse_site_payloads",
     "read_flat_site_documents",
     "read_site_documents",

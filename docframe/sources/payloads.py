@@ -69,7 +69,7 @@ def _elements(body: Column) -> tuple[Column, Column]:
     return v, F.try_variant_get(v, "$", "array<variant>")
 
 
-def judge_activity_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
+def check_activity_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
     """Add ``elements``, ``accepted_records``, ``verdict`` and ``reason`` to each payload row.
 
     A payload is accepted only when every element passes; the reason of a rejection is
@@ -119,14 +119,14 @@ def _eva_value(x: Column) -> Column:
     )
 
 
-def decode_activity_payloads(judged: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_activity_payloads(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of each accepted payload: ``keep`` columns, position, the seven fields.
 
     Missing keys are null; numbers and booleans in text fields keep their JSON text, and
     an activity number given as text is read as that number.
     """
     keep = keep or ["payload_id"]
-    rows = judged.where(F.col("verdict") == "accepted").select(
+    rows = checked.where(F.col("verdict") == "accepted").select(
         *keep, F.posexplode("_elements").alias("position", "_e")
     )
     obj = _as_object(F.col("_e"))
@@ -135,9 +135,9 @@ def decode_activity_payloads(judged: DataFrame, keep: list[str] | None = None) -
     return rows.select(*keep, F.col("position").cast("int").alias("position"), *fields)
 
 
-def bad_activity_elements(judged: DataFrame) -> DataFrame:
+def bad_activity_elements(checked: DataFrame) -> DataFrame:
     """One row per element that breaks a rule: payload_id, position, reason, element JSON text."""
-    rows = judged.where(F.col("_elements").isNotNull()).select(
+    rows = checked.where(F.col("_elements").isNotNull()).select(
         "payload_id", F.posexplode("_elements").alias("position", "_e")
     )
     rows = rows.withColumn("reason", element_reason(F.col("_e")))

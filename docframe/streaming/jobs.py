@@ -15,7 +15,7 @@ from docframe.sources import (
     Collection,
     classify_site_payloads,
     decode_activity_payloads,
-    judge_activity_payloads,
+    check_activity_payloads,
     parse_site_payloads,
 )
 
@@ -162,14 +162,14 @@ def eva_payload_stream_import(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_activity_payloads(batch).persist()
+        checked = check_activity_payloads(batch).persist()
         try:
-            decode_activity_payloads(judged).write.mode("overwrite").parquet(_batch_dir(collection, batch_id))
-            judged.where(F.col("verdict") == "rejected").select("payload_id", "endpoint_id", "fetched_at", "reason").write.mode(
+            decode_activity_payloads(checked).write.mode("overwrite").parquet(_batch_dir(collection, batch_id))
+            checked.where(F.col("verdict") == "rejected").select("payload_id", "endpoint_id", "fetched_at", "reason").write.mode(
                 "overwrite"
             ).parquet(_batch_dir(quarantine, batch_id))
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     return _start(stream.dropDuplicates(["payload_id"]), checkpoint, handle, once=once)
 
