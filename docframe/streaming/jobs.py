@@ -80,29 +80,31 @@ def _record_key(cols: list[str]) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
-def eva_records_dedup_stream(stream: DataFrame, passed: str, seen: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def eva_records_dedup_stream(stream: DataFrame, passed: str, progress: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Pass on only the first document (smallest ``_id``) of each distinct seven-field record.
 
-    Within a batch the smallest ``_id`` per record is taken; records already passed in
-    an earlier batch, kept in the ``seen`` table of record digests, are dropped. Both
-    tables are written per batch, so a replayed batch rewrites exactly its own rows.
+    The first document per record digest is a streaming ``min_by`` aggregation, whose
+    state lives in Spark's state store and is checkpointed with the query; each batch
+    touches only the records it contains. Documents arrive in ``_id`` order, so a
+    record's first document belongs to the current batch exactly when its ``_id`` is
+    after the last ``_id`` of earlier batches, which ``progress`` records per batch.
     """
     spark = stream.sparkSession
+    keyed = stream.withColumn("_key", _record_key(ACTIVITY_FIELDS))
+    firsts = keyed.groupBy("_key").agg(
+        F.min_by(F.struct(*stream.columns), F.col("_id")).alias("_doc"), F.max("_id").alias("_last")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("_key", _record_key(ACTIVITY_FIELDS))
-        first = keyed.groupBy("_key").agg(F.min_by(F.struct(*batch.columns), F.col("_id")).alias("_doc"))
-        if batch_id > 0 and Collection(seen).exists(spark):
-            earlier = batch_table(spark, seen, before=batch_id)
-            first = first.join(earlier, "_key", "left_anti")
-        fresh = first.select("_key", "_doc.*").persist()
-        try:
-            fresh.drop("_key").write.mode("overwrite").parquet(_batch_dir(passed, batch_id))
-            fresh.select("_key").write.mode("overwrite").parquet(_batch_dir(seen, batch_id))
-        finally:
-            fresh.unpersist()
+        fresh = batch
+        if batch_id > 0 and Collection(progress).exists(spark):
+            carried = batch_table(spark, progress, before=batch_id).agg(F.max("last_id")).first()[0]
+            if carried is not None:
+                fresh = batch.where(F.col("_doc._id") > F.lit(carried))
+        fresh.select("_doc.*").write.mode("overwrite").parquet(_batch_dir(passed, batch_id))
+        batch.agg(F.max("_last").alias("last_id")).write.mode("overwrite").parquet(_batch_dir(progress, batch_id))
 
-    return _start(stream, checkpoint, handle, once=once)
+    return _start(firsts, checkpoint, handle, mode="update", once=once)
 
 
 def activities_per_day_stream(

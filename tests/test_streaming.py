@@ -44,7 +44,7 @@ def test_stats_dedup_and_days_across_restart(spark, tmp_path):
     def start_all():
         return [
             S.crew_stats_stream(S.table_stream(spark, f"{base}/src", schema), results, f"{base}/ck1"),
-            S.eva_records_dedup_stream(S.table_stream(spark, f"{base}/src", schema), f"{base}/passed", f"{base}/seen", f"{base}/ck2"),
+            S.eva_records_dedup_stream(S.table_stream(spark, f"{base}/src", schema), f"{base}/passed", f"{base}/dedup_progress", f"{base}/ck2"),
             S.activities_per_day_stream(S.table_stream(spark, f"{base}/src", schema), f"{base}/days", f"{base}/progress", f"{base}/ck3"),
         ]
 
