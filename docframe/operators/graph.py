@@ -85,11 +85,12 @@ def weighted_rank(
 
     ``edges`` has ``src``, ``dst`` and weight ``w`` in both directions. A node without
     edges spreads its rank evenly over all nodes. Each round joins the stored
-    ranks with the edge shares and sums the flow per target. Ranks always sum to 1, so
-    the even share of edgeless nodes is ``(1 - sum)/n``: one scalar, observed while the
-    round is written and added in the next round. A round therefore costs one job,
-    whose write also measures the sum and the change. Rounds stop when an
-    upper bound of the L1 change falls below ``tol``.
+    ranks with the edge shares and sums the flow per target in one aggregation, into
+    which every node also enters with zero flow and its previous rank, so a round has
+    a single shuffle. Ranks always sum to 1, so the even share of edgeless nodes is
+    ``(1 - sum)/n``: one scalar, observed while the round is written and added in the
+    next round. A round therefore costs one job, whose write also measures the sum and
+    the change. Rounds stop when an upper bound of the L1 change falls below ``tol``.
     """
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
@@ -101,12 +102,12 @@ def weighted_rank(
     added = 0.0
     for _ in range(max_rounds):
         full = step.select("id", (F.col("_r") + F.lit(added)).alias("rank"))
-        flow = share.join(full.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("_c")
+        along = share.join(full.select(F.col("id").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("p")).alias("_c"), F.lit(None).cast("double").alias("_prev")
         )
-        step = (
-            full.join(flow, full["id"] == flow["dst"], "left")
-            .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("_r"), F.col("rank").alias("_p"))
+        itself = full.select("id", F.lit(0.0).alias("_c"), F.col("rank").alias("_prev"))
+        step = along.unionByName(itself).groupBy("id").agg(
+            (F.lit(base) + F.lit(damping) * F.sum("_c")).alias("_r"), F.max("_prev").alias("_p")
         )
         obs = Observation()
         step = rounds.write(
