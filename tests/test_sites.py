@@ -68,3 +68,14 @@ def test_latest_version_and_sample(spark, data_dir):
 def test_filters_reach_the_scan(spark, sf_small):
     plan = S.recent_active_sites(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "last_update" in plan and "TakeOrderedAndProject" in plan
+
+
+def test_preview_renders_text(spark, data_dir):
+    long_name = "Bldg 000-000001 Antenna Array North"
+    _sites(spark, data_dir, [site("A", long_name, updated=dt.datetime(2014, 3, 1, 5, 6, 7)), site(None, "f2", link=(None,))])
+    cut = {r.center: r for r in S.sites_preview(spark, data_dir, n=20, truncate=True).collect()}
+    assert cut["A"].facility == long_name[:17] + "..." and cut["A"].last_update == "2014-03-01 05:06:07"
+    assert cut["A"].url_link == "{http://x}" and cut["null"].url_link == "{null}" and cut["A"].occupied == "null"
+    whole = {r.center: r for r in S.sites_preview(spark, data_dir, n=1, truncate=False).collect()}
+    assert len(whole) == 1 and all(len(v) <= 40 for v in whole[next(iter(whole))])
+    assert S.sites_preview(spark, data_dir, n=20, truncate=False).where(f"facility = '{long_name}'").count() == 1
