@@ -16,6 +16,7 @@ from docframe.functions.activity import (
     duration_readable,
     is_station,
     member_count,
+    record_digest,
     split_members,
 )
 from docframe.functions.registry import register_functions
@@ -44,6 +45,7 @@ __all__ = [
     "is_station",
     "is_zipcode",
     "member_count",
+    "record_digest",
     "register_functions",
     "split_members",
     "trim_blanks",

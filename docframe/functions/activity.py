@@ -123,3 +123,11 @@ def date_layout(date_text: Column | str) -> Column:
     for name, pattern, _ in reversed(DATE_LAYOUTS):
         out = F.when(d.rlike(pattern), F.lit(name)).otherwise(out)
     return F.when(activity_date(d).isNotNull(), out)
+
+
+def record_digest(*cols: str) -> Column:
+    """SHA-256 of the fields as JSON text: equal records, null equal to null, give equal digests.
+
+    A compact key for grouping or joining on whole records without shuffling their texts.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)

@@ -20,6 +20,7 @@ from docframe.functions import (
     duration_seconds_or_zero,
     is_station,
     member_count,
+    record_digest,
     register_functions,
     split_members,
 )
@@ -385,9 +386,14 @@ FROM eva_records GROUP BY ALL"""
 
 
 def eva_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity numbers stored with two or more distinct versions of the other six fields."""
+    """Activity numbers stored with two or more distinct versions of the other six fields.
+
+    Versions are grouped by a digest of the six fields, so the shuffles carry the
+    number, a 64-character key and counts, never the texts.
+    """
     df = records(spark, data_dir).where(F.col("eva").isNotNull())
-    versions = df.groupBy("eva", *_RECORD[1:]).agg(F.count(F.lit(1)).alias("n"), F.max("_id").alias("last"))
+    df = df.select("eva", "_id", record_digest(*_RECORD[1:]).alias("_version"))
+    versions = df.groupBy("eva", "_version").agg(F.count(F.lit(1)).alias("n"), F.max("_id").alias("last"))
     out = versions.groupBy("eva").agg(
         F.sum("n").alias("documents"), F.count(F.lit(1)).alias("versions"), F.max("last").alias("latest_id")
     )
@@ -402,23 +408,26 @@ FROM eva_records WHERE eva IS NOT NULL GROUP BY eva HAVING versions >= 2"""
 def eva_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: missing number, crew size, station flag, date and duration readability, re-import.
 
-    A re-import is a document whose record already appeared under a smaller ``_id``. The
-    first ``_id`` of each record comes from an aggregation joined back on the record, so a
-    record copied many times is a skewed join key that adaptive execution splits, never a
-    window holding all copies in one task.
+    A re-import is a document whose record already appeared under a smaller ``_id``.
+    The flags are computed before any shuffle; the first ``_id`` of each record comes
+    from an aggregation keyed by a digest of the record and joined back on it, so the
+    shuffles carry narrow rows, and a record copied many times is a skewed join key
+    that adaptive execution splits, never a window holding all copies in one task.
     """
     df = records(spark, data_dir)
-    rec = F.struct(*_RECORD)
-    keyed = df.withColumn("_rec", rec)
-    first = keyed.groupBy("_rec").agg(F.min("_id").alias("_first"))
-    joined = keyed.join(first, "_rec")
-    return joined.select(
+    flags = df.select(
         "_id",
+        record_digest(*_RECORD).alias("_rec"),
         F.col("eva").isNull().alias("eva_missing"),
         member_count("crew").cast("int").alias("nr_members"),
         is_station("vehicle").alias("is_station"),
         activity_date("date").isNotNull().alias("date_readable"),
         duration_kind("duration").alias("duration_kind"),
+    )
+    first = flags.groupBy("_rec").agg(F.min("_id").alias("_first"))
+    joined = flags.join(first, "_rec")
+    return joined.select(
+        "_id", "eva_missing", "nr_members", "is_station", "date_readable", "duration_kind",
         (F.col("_id") != F.col("_first")).alias("is_reimport"),
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from docframe.functions import activity_date, is_station
+from docframe.functions import activity_date, is_station, record_digest
 from docframe.operators import member_stats, prefix_max
 from docframe.plans.common import station_member_rows
 from docframe.schemas import ACTIVITY_FIELDS
@@ -75,11 +75,6 @@ def sites_per_center_stream(stream: DataFrame, counts: Collection, checkpoint: s
     return _start(agg, checkpoint, publish, mode="complete", once=once)
 
 
-def _record_key(cols: list[str]) -> F.Column:
-    # Equal records, null equal to null, give equal JSON text; the digest is the key.
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
-
-
 def eva_records_dedup_stream(stream: DataFrame, passed: str, progress: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Pass on only the first document (smallest ``_id``) of each distinct seven-field record.
 
@@ -90,7 +85,7 @@ def eva_records_dedup_stream(stream: DataFrame, passed: str, progress: str, chec
     after the last ``_id`` of earlier batches, which ``progress`` records per batch.
     """
     spark = stream.sparkSession
-    keyed = stream.withColumn("_key", _record_key(ACTIVITY_FIELDS))
+    keyed = stream.withColumn("_key", record_digest(*ACTIVITY_FIELDS))
     firsts = keyed.groupBy("_key").agg(
         F.min_by(F.struct(*stream.columns), F.col("_id")).alias("_doc"), F.max("_id").alias("_last")
     )
