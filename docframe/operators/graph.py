@@ -80,41 +80,51 @@ def weighted_rank(
     damping: float = 0.85,
     tol: float = 1e-11,
     max_rounds: int = 1000,
+    rounds_per_job: int = 8,
 ) -> DataFrame:
     """Stationary rank of a weighted random walk with teleport (PageRank).
 
     ``edges`` has ``src``, ``dst`` and weight ``w`` in both directions. A node without
-    edges spreads its rank evenly over all nodes. Each round joins the stored
-    ranks with the edge shares and sums the flow per target in one aggregation, into
-    which every node also enters with zero flow and its previous rank, so a round has
-    a single shuffle. Ranks always sum to 1, so the even share of edgeless nodes is
-    ``(1 - sum)/n``: one scalar, observed while the round is written and added in the
-    next round. A round therefore costs one job, whose write also measures the sum and
-    the change. Rounds stop when an upper bound of the L1 change falls below ``tol``.
+    edges spreads its rank evenly over all nodes. Because that spread is the same as
+    the teleport, the ranks are the normalized solution of the system without it:
+    ``x = (1 - d)/n + d * P'x`` (Langville and Meyer, "Deeper inside PageRank", 2004).
+    Rounds of that system need no scalar from the previous round, so several rounds
+    are chained into one job, and the shuffle of the edge shares is reused by all of
+    them. The share table holds every edge and one self row per node (no target), so a
+    round is one inner join of the previous values with it: an edge row gives the flow
+    to its target, a self row carries the node's own previous value, and both are
+    summed per node in one combinable aggregation. Each round reads the previous one
+    once, so a job's plan grows linearly with its rounds, and both sides of the inner
+    join can be split when a node has a very large neighbourhood. Each job's result is
+    written as a table; the write observes the sum and the L1 change of its last
+    round, and jobs stop when the change, relative to the sum, falls below ``tol``.
     """
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     rounds = Rounds(nodes.sparkSession, "rank", keep=3)
-    share = rounds.write(edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")))
+    flows = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+    no_target = F.lit(None).cast(edges.schema["dst"].dataType)
+    selves = nodes.select(F.col("id").alias("src"), no_target.alias("dst"), F.lit(None).cast("double").alias("p"))
+    share = rounds.write(flows.unionByName(selves))
     rounds.keep_first()
     base = (1.0 - damping) / n
-    step = rounds.write(nodes.select("id", F.lit(1.0 / n).alias("_r"), F.lit(0.0).alias("_p")))
-    added = 0.0
-    for _ in range(max_rounds):
-        full = step.select("id", (F.col("_r") + F.lit(added)).alias("rank"))
-        along = share.join(full.select(F.col("id").alias("src"), "rank"), "src").select(
-            F.col("dst").alias("id"), (F.col("rank") * F.col("p")).alias("_c"), F.lit(None).cast("double").alias("_prev")
-        )
-        itself = full.select("id", F.lit(0.0).alias("_c"), F.col("rank").alias("_prev"))
-        step = along.unionByName(itself).groupBy("id").agg(
-            (F.lit(base) + F.lit(damping) * F.sum("_c")).alias("_r"), F.max("_prev").alias("_p")
-        )
+    step = rounds.write(nodes.select("id", F.lit(1.0 / n).alias("_x"), F.lit(0.0).alias("_p")))
+    total = 1.0
+    done = 0
+    while done < max_rounds:
+        for _ in range(min(rounds_per_job, max_rounds - done)):
+            joined = step.select(F.col("id").alias("src"), "_x").join(share, "src")
+            own = F.col("dst").isNull()
+            entries = joined.select(
+                F.when(own, F.col("src")).otherwise(F.col("dst")).alias("id"),
+                F.when(own, F.lit(0.0)).otherwise(F.col("_x") * F.col("p")).alias("_c"),
+                F.when(own, F.col("_x")).alias("_prev"),
+            )
+            step = entries.groupBy("id").agg((F.lit(base) + F.lit(damping) * F.sum("_c")).alias("_x"), F.max("_prev").alias("_p"))
+            done += 1
         obs = Observation()
-        step = rounds.write(
-            step.observe(obs, F.sum("_r").alias("total"), F.sum(F.abs(F.col("_r") + F.lit(added) - F.col("_p"))).alias("change"))
-        )
+        step = rounds.write(step.observe(obs, F.sum("_x").alias("total"), F.sum(F.abs(F.col("_x") - F.col("_p"))).alias("change")))
         total, change = obs.get["total"], obs.get["change"]
-        previous, added = added, (1.0 - total) / n
-        if change + n * abs(added - previous) < tol:
+        if change < tol * total:
             break
-    return step.select("id", (F.col("_r") + F.lit(added)).alias("rank"))
+    return step.select("id", (F.col("_x") / F.lit(total)).alias("rank"))
