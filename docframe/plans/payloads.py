@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docframe.operators import first_per_key, flatten_sites
-from docframe.plans.common import activity_collection, records, sites
+from docframe.plans.common import activity_collection, bound_records, records, sites
 from docframe.schemas import ACTIVITY_FIELDS, ACTIVITY_SCHEMA, FLAT_SITE_COLUMNS, bind
 from docframe.session import read_table, run_dir
 from docframe.sources import (
@@ -23,6 +23,7 @@ from docframe.sources import (
     decode_activity_payloads,
     check_activity_payloads,
     parse_site_payloads,
+    site_field_damage,
 )
 from docframe.sources.payloads import bad_activity_elements
 
@@ -118,6 +119,44 @@ def accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_activity_payloads(checked, keep=["payload_id", "fetched_at"])
 
 
+def eva_payload_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted payload: how its records meet the collection, before choosing append or upsert.
+
+    Each record of an accepted payload counts once as ``no_number`` (no activity number),
+    ``new_numbers`` (a number the collection lacks), ``equal_in_collection`` (some stored
+    row equals it in all seven fields, nulls equal) or ``different_in_collection`` (the
+    number is stored, but only with other values). The collection is reduced to its
+    distinct numbered rows and those to distinct numbers, both combinable map-side and
+    the second reusing the first's shuffle; each record then meets at most one row of
+    each, so a number stored many times does not multiply the records. Payload bodies
+    are parsed once.
+    """
+    checked = check_activity_payloads(activity_payloads(spark, data_dir))
+    keep = ["payload_id", "endpoint_id", "fetched_at"]
+    recs = decode_activity_payloads(checked, keep=keep)
+    stored_rows = bound_records(spark, data_dir).where(F.col("eva").isNotNull())
+    rows = stored_rows.select(*[F.col(c).alias(f"_s_{c}") for c in ACTIVITY_FIELDS]).distinct()
+    numbers = rows.select(F.col("_s_eva").alias("eva")).distinct().withColumn("_known", F.lit(True))
+    same = [recs[c].eqNullSafe(rows[f"_s_{c}"]) for c in ACTIVITY_FIELDS]
+    flagged = (
+        recs.join(rows, same, "left")
+        .select(*keep, "eva", F.col("_s_eva").isNotNull().alias("_same"))
+        .join(numbers, "eva", "left")
+    )
+    known = F.coalesce(F.col("_known"), F.lit(False))
+
+    def count_where(cond: Column) -> Column:
+        return F.sum(cond.cast("long"))
+
+    return flagged.groupBy(*keep).agg(
+        F.count(F.lit(1)).alias("records"),
+        count_where(F.col("eva").isNull()).alias("no_number"),
+        count_where(F.col("eva").isNotNull() & ~known).alias("new_numbers"),
+        count_where(F.col("_same")).alias("equal_in_collection"),
+        count_where(known & ~F.col("_same")).alias("different_in_collection"),
+    )
+
+
 def activities_upsert_by_eva(spark: SparkSession, data_dir: str, target: Collection | None = None) -> DataFrame:
     """Merge accepted records into the collection by activity number; the latest fetch wins.
 
@@ -248,6 +287,16 @@ def site_payload_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("payload_id", "endpoint_id", "fetched_at", "outcome", "nr_rows")
 
 
+def site_payload_field_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parsed site payload and field: values given and values nulled by the stored schema.
+
+    Only fields that lost a value are listed; a payload whose endpoint changed its layout
+    shows the same fields losing values across its fetches.
+    """
+    classified = classify_site_payloads(site_payloads(spark, data_dir))
+    return site_field_damage(classified, keep=["payload_id", "endpoint_id", "fetched_at"])
+
+
 def ingest_site_rows(payloads: DataFrame, target: Collection, keep: list[str] | None = None) -> tuple[int, int]:
     """Parse payloads under the stored site schema and append the flattened rows to ``target``.
 

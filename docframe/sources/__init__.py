@@ -8,6 +8,7 @@ from docframe.sources.payloads import (
     decode_activity_payloads,
     check_activity_payloads,
     parse_site_payloads,
+    site_field_damage,
 )
 
 __all__ = [
@@ -20,5 +21,6 @@ __all__ = [
     "parse_site_payloads",
     "read_flat_site_documents",
     "read_site_documents",
+    "site_field_damage",
     "write_site_documents",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from docframe.functions.activity import SIGNED_DIGITS
 from docframe.operators.sites import flatten_sites
-from docframe.schemas import ACTIVITY_FIELDS, SITE_SCHEMA
+from docframe.schemas import ACTIVITY_FIELDS, SITE_FIELDS, SITE_SCHEMA
 
 # Keys an activity element may hold, case-sensitive.
 ACTIVITY_KEYS = list(ACTIVITY_FIELDS)
@@ -207,3 +207,40 @@ def parse_site_payloads(classified: DataFrame, keep: list[str] | None = None) ->
     )
     sites = exploded.select(*keep, F.col("position").cast("int").alias("position"), "_site.*")
     return flatten_sites(sites, keep=keep + ["position"])
+
+
+def site_field_damage(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per parsed payload and stored site field: values given and values lost under the stored schema.
+
+    A value is given when its key is present (matched case-sensitively) with a non-null
+    JSON value; it is lost when the same element read under the stored schema holds null
+    in that field, such as a timestamp that is not a date or text where an object belongs.
+    Each element's JSON is paired with its stored row inside the payload's own row, so
+    the count needs no shuffle before its combinable aggregation. Only pairs with a lost
+    value are returned; collapsed payloads, which lose everything, are left to the parse
+    report.
+    """
+    keep = keep or ["payload_id"]
+    text = F.col("_array_text")
+    given_elements = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    stored = F.from_json(text, T.ArrayType(SITE_SCHEMA), {"timeZone": "UTC"})
+
+    def flags(element: Column, row: Column) -> Column:
+        obj = _as_object(element)
+        per_field = []
+        for name in SITE_FIELDS:
+            value = F.try_element_at(obj, F.lit(name))
+            given = value.isNotNull() & ~F.is_variant_null(value)
+            per_field.append(
+                F.struct(F.lit(name).alias("field"), given.alias("given"), (given & row[name].isNull()).alias("lost"))
+            )
+        return F.array(*per_field)
+
+    pairs = classified.where(F.col("outcome") == "parsed").select(
+        *keep, F.inline(F.flatten(F.zip_with(given_elements, stored, flags)))
+    )
+    counts = pairs.groupBy(*keep, "field").agg(
+        F.sum(F.col("given").cast("long")).alias("values_given"),
+        F.sum(F.col("lost").cast("long")).alias("values_nulled"),
+    )
+    return counts.where(F.col("values_nulled") > 0)

@@ -158,3 +158,69 @@ def test_upserts(spark, payload_dir):
         by_eva.setdefault(r.eva, []).append(r.source)
     assert by_eva[1] == ["payload"] and by_eva[2] == ["payload"] and by_eva[3] == ["payload"]
     assert len(merged) == 3
+
+
+# Site bodies with hand-made damage: timestamps that are not dates, a lone object, a
+# collapsed body and a clean one.
+DAMAGE_BODIES = {
+    1: '[{"center": "A", "last_update": "not a date", "occupied": "2014-03-01T00:00:00.000"},'
+    ' {"center": null, "last_update": "also not", "record_date": "2015-01-01T00:00:00.000"}, {"facility": 7}]',
+    2: '{"occupied": "never", "center": "B"}',
+    3: '[{"last_update": "not a date"}, null]',
+    4: '[{"last_update": "2014-03-01T00:00:00.000", "location": {"latitude": "1"}}]',
+    5: None,
+}
+
+
+def test_site_payload_field_damage(spark, data_dir):
+    rows = [(pid, 10 + pid, T, body) for pid, body in DAMAGE_BODIES.items()]
+    write_table(spark, data_dir, "site_payloads", rows, PAYLOAD_SCHEMA)
+    got = {(r.payload_id, r.endpoint_id, r.field): (r.values_given, r.values_nulled) for r in P.site_payload_field_damage(spark, data_dir).collect()}
+    assert got == {(1, 11, "last_update"): (2, 2), (2, 12, "occupied"): (1, 1)}
+
+
+# Made-up payloads and stored activities: a number stored twice with equal values, a
+# number stored with other values, a new number and records without a number.
+OVERLAP_BODIES = {
+    1: '[{"eva": 1, "country": "USA", "crew": "A  B", "vehicle": "ISS", "date": "", "duration": "6:30"},'
+    ' {"eva": "2", "country": "USA"}, {"eva": 3}, {"country": "USA"}]',
+    2: '[{"eva": 2, "country": "Russia", "crew": null}, {"eva": 1, "country": "USA"}]',
+    3: '[{"eva": 1, "extra": 1}]',
+}
+OVERLAP_STORED = [
+    ("5f0000000000000000000001", 1, "USA", "A  B", "ISS", "", "6:30", None),
+    ("5f0000000000000000000002", 1, "USA", "A  B", "ISS", "", "6:30", None),
+    ("5f0000000000000000000003", 2, "Russia", None, None, None, None, None),
+    ("5f0000000000000000000004", 2, "USA", "C", None, None, None, None),
+    ("5f0000000000000000000005", None, "USA", None, None, None, None, None),
+]
+
+
+def _overlap_brute_force(records, stored):
+    numbers = {s[1] for s in stored if s[1] is not None}
+    rows = {tuple(s[1:]) for s in stored if s[1] is not None}
+    out = {}
+    for r in records:
+        key = tuple(getattr(r, c) for c in ACTIVITY_FIELDS)
+        kind = 0 if r.eva is None else 2 if key in rows else 3 if r.eva in numbers else 1
+        counts = out.setdefault(r.payload_id, [0] * 5)
+        counts[0] += 1
+        counts[kind + 1] += 1
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def test_eva_payload_overlap(spark, data_dir):
+    rows = [(pid, 1, T + dt.timedelta(hours=pid), body) for pid, body in OVERLAP_BODIES.items()]
+    write_table(spark, data_dir, "eva_payloads", rows, PAYLOAD_SCHEMA)
+    write_table(spark, data_dir, "eva_records", OVERLAP_STORED, RECORD_SCHEMA)
+    cols = ["records", "no_number", "new_numbers", "equal_in_collection", "different_in_collection"]
+    got = {r.payload_id: tuple(r[c] for c in cols) for r in P.eva_payload_overlap(spark, data_dir).collect()}
+    assert got == {1: (4, 1, 1, 1, 1), 2: (2, 0, 0, 1, 1)}
+    assert got == _overlap_brute_force(P.accepted_records(spark, data_dir).collect(), OVERLAP_STORED)
+
+
+def test_eva_payload_overlap_on_stored_tables(spark, sf_small):
+    cols = ["records", "no_number", "new_numbers", "equal_in_collection", "different_in_collection"]
+    got = {r.payload_id: tuple(r[c] for c in cols) for r in P.eva_payload_overlap(spark, sf_small).collect()}
+    stored = [tuple(r) for r in spark.read.parquet(f"{sf_small}/eva_records.parquet").select("_id", *ACTIVITY_FIELDS).collect()]
+    assert got == _overlap_brute_force(P.accepted_records(spark, sf_small).collect(), stored)
