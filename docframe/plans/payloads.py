@@ -126,10 +126,10 @@ def eva_payload_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     ``new_numbers`` (a number the collection lacks), ``equal_in_collection`` (some stored
     row equals it in all seven fields, nulls equal) or ``different_in_collection`` (the
     number is stored, but only with other values). The collection is reduced to its
-    distinct numbered rows and those to distinct numbers, both combinable map-side and
-    the second reusing the first's shuffle; each record then meets at most one row of
-    each, so a number stored many times does not multiply the records. Payload bodies
-    are parsed once.
+    distinct numbered rows and to its distinct numbers (which reads the number column
+    alone), both combinable map-side; each record then meets at most one row of each,
+    so a number stored many times does not multiply the records. Payload bodies are
+    parsed once.
     """
     checked = check_activity_payloads(activity_payloads(spark, data_dir))
     keep = ["payload_id", "endpoint_id", "fetched_at"]
@@ -164,14 +164,28 @@ def activities_upsert_by_eva(spark: SparkSession, data_dir: str, target: Collect
     then greatest payload id and position) replaces every stored row of that number.
     Other stored rows stay as they are; accepted records without a number are appended.
     The merged collection is staged completely before it is published.
+
+    Payload bodies are parsed once: a single combinable aggregation keeps one record
+    per number and every record without one (each its own group, keyed by payload and
+    position); its result is written once in the job's folder, and both the merge and
+    the numbers that replace stored rows read it from there.
     """
     base = run_dir(spark, "upsert_eva")
     incoming = accepted_records(spark, data_dir)
-    numbered = incoming.where(F.col("eva").isNotNull())
-    winners = first_per_key(
-        numbered, ["eva"], [F.col("fetched_at"), F.col("payload_id"), F.col("position")]
+    unnumbered = F.col("eva").isNull()
+    grouped = incoming.select(
+        F.col("eva").alias("_n"),
+        F.when(unnumbered, F.col("payload_id")).alias("_p"),
+        F.when(unnumbered, F.col("position")).alias("_q"),
+        "*",
+    )
+    chosen = first_per_key(
+        grouped, ["_n", "_p", "_q"], [F.col("fetched_at"), F.col("payload_id"), F.col("position")]
     )
-    kept = records(spark, data_dir).join(numbered.select("eva").distinct(), "eva", "left_anti")
+    chosen.drop("_n", "_p", "_q").write.parquet(f"{base}/incoming")
+    chosen = spark.read.parquet(f"{base}/incoming")
+    replaced = chosen.where(F.col("eva").isNotNull()).select("eva")
+    kept = records(spark, data_dir).join(replaced, "eva", "left_anti")
     cols = ["source", "_id", "payload_id", "position", *ACTIVITY_FIELDS]
     stored = kept.select(
         F.lit("collection").alias("source"),
@@ -183,9 +197,7 @@ def activities_upsert_by_eva(spark: SparkSession, data_dir: str, target: Collect
     def from_payload(df: DataFrame) -> DataFrame:
         return df.select(F.lit("payload").alias("source"), F.lit(None).cast("string").alias("_id"), "payload_id", "position", *ACTIVITY_FIELDS)
 
-    merged = stored.unionByName(from_payload(winners)).unionByName(
-        from_payload(incoming.where(F.col("eva").isNull()))
-    )
+    merged = stored.unionByName(from_payload(chosen))
     out = target or Collection(f"{base}/collection")
     out.replace_via(merged.select(*cols), Collection(f"{base}/staged"), keep_when_empty=False)
     return out.read(spark)

@@ -224,3 +224,23 @@ def test_eva_payload_overlap_on_stored_tables(spark, sf_small):
     got = {r.payload_id: tuple(r[c] for c in cols) for r in P.eva_payload_overlap(spark, sf_small).collect()}
     stored = [tuple(r) for r in spark.read.parquet(f"{sf_small}/eva_records.parquet").select("_id", *ACTIVITY_FIELDS).collect()]
     assert got == _overlap_brute_force(P.accepted_records(spark, sf_small).collect(), stored)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upsert_on_stored_tables_equals_brute_force(spark, tables_root, folder):
+    from collections import Counter
+
+    sf_small = f"{tables_root}/{folder}"
+    incoming = P.accepted_records(spark, sf_small).collect()
+    stored = spark.read.parquet(f"{sf_small}/eva_records.parquet").collect()
+    newest = {}
+    for r in incoming:
+        if r.eva is not None:
+            rank = (r.fetched_at, r.payload_id, r.position)
+            if r.eva not in newest or rank > newest[r.eva][0]:
+                newest[r.eva] = (rank, r)
+    expected = Counter(("collection", s._id, None, None, *(s[c] for c in ACTIVITY_FIELDS)) for s in stored if s.eva not in newest)
+    payload_rows = [r for _, r in newest.values()] + [r for r in incoming if r.eva is None]
+    expected.update(("payload", None, r.payload_id, r.position, *(r[c] for c in ACTIVITY_FIELDS)) for r in payload_rows)
+    got = Counter(tuple(r) for r in P.activities_upsert_by_eva(spark, sf_small).collect())
+    assert got == expected
