@@ -23,6 +23,7 @@ from docframe.sources import (
     decode_activity_payloads,
     check_activity_payloads,
     parse_site_payloads,
+    site_field_counts,
     site_field_damage,
 )
 from docframe.sources.payloads import bad_activity_elements
@@ -309,6 +310,22 @@ def site_payload_field_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_field_damage(classified, keep=["payload_id", "endpoint_id", "fetched_at"])
 
 
+def site_field_damage_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint, month of fetch and site field: values given, values nulled and their share.
+
+    A month in which an endpoint's share of nulled values for a field jumps dates a
+    change of its layout. Counts are summed from the per-payload counts, a combinable
+    aggregation over a few rows per payload.
+    """
+    classified = classify_site_payloads(site_payloads(spark, data_dir))
+    counts = site_field_counts(classified, keep=["payload_id", "endpoint_id", "fetched_at"])
+    month = F.date_trunc("month", F.col("fetched_at")).cast("date").alias("month")
+    out = counts.groupBy("endpoint_id", month, "field").agg(
+        F.sum("values_given").alias("values_given"), F.sum("values_nulled").alias("values_nulled")
+    )
+    return out.where(F.col("values_given") > 0).withColumn("nulled_share", F.col("values_nulled") / F.col("values_given"))
+
+
 def ingest_site_rows(payloads: DataFrame, target: Collection, keep: list[str] | None = None) -> tuple[int, int]:
     """Parse payloads under the stored site schema and append the flattened rows to ``target``.
 

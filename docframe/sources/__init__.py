@@ -8,6 +8,7 @@ from docframe.sources.payloads import (
     decode_activity_payloads,
     check_activity_payloads,
     parse_site_payloads,
+    site_field_counts,
     site_field_damage,
 )
 
@@ -21,6 +22,7 @@ __all__ = [
     "parse_site_payloads",
     "read_flat_site_documents",
     "read_site_documents",
+    "site_field_counts",
     "site_field_damage",
     "write_site_documents",
 ]

@@ -209,16 +209,15 @@ def parse_site_payloads(classified: DataFrame, keep: list[str] | None = None) ->
     return flatten_sites(sites, keep=keep + ["position"])
 
 
-def site_field_damage(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def site_field_counts(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per parsed payload and stored site field: values given and values lost under the stored schema.
 
     A value is given when its key is present (matched case-sensitively) with a non-null
     JSON value; it is lost when the same element read under the stored schema holds null
     in that field, such as a timestamp that is not a date or text where an object belongs.
     Each element's JSON is paired with its stored row inside the payload's own row, so
-    the count needs no shuffle before its combinable aggregation. Only pairs with a lost
-    value are returned; collapsed payloads, which lose everything, are left to the parse
-    report.
+    the count needs no shuffle before its combinable aggregation. Collapsed payloads,
+    which lose everything, are left to the parse report.
     """
     keep = keep or ["payload_id"]
     text = F.col("_array_text")
@@ -239,8 +238,12 @@ def site_field_damage(classified: DataFrame, keep: list[str] | None = None) -> D
     pairs = classified.where(F.col("outcome") == "parsed").select(
         *keep, F.inline(F.flatten(F.zip_with(given_elements, stored, flags)))
     )
-    counts = pairs.groupBy(*keep, "field").agg(
+    return pairs.groupBy(*keep, "field").agg(
         F.sum(F.col("given").cast("long")).alias("values_given"),
         F.sum(F.col("lost").cast("long")).alias("values_nulled"),
     )
-    return counts.where(F.col("values_nulled") > 0)
+
+
+def site_field_damage(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The pairs of ``site_field_counts`` that lost at least one value."""
+    return site_field_counts(classified, keep).where(F.col("values_nulled") > 0)

@@ -177,6 +177,22 @@ def test_site_payload_field_damage(spark, data_dir):
     write_table(spark, data_dir, "site_payloads", rows, PAYLOAD_SCHEMA)
     got = {(r.payload_id, r.endpoint_id, r.field): (r.values_given, r.values_nulled) for r in P.site_payload_field_damage(spark, data_dir).collect()}
     assert got == {(1, 11, "last_update"): (2, 2), (2, 12, "occupied"): (1, 1)}
+    monthly = {
+        (r.endpoint_id, r.month, r.field): (r.values_given, r.values_nulled, r.nulled_share)
+        for r in P.site_field_damage_by_endpoint(spark, data_dir).collect()
+    }
+    month = T.date()
+    assert monthly == {
+        (11, month, "center"): (1, 0, 0.0),
+        (11, month, "last_update"): (2, 2, 1.0),
+        (11, month, "occupied"): (1, 0, 0.0),
+        (11, month, "record_date"): (1, 0, 0.0),
+        (11, month, "facility"): (1, 0, 0.0),
+        (12, month, "occupied"): (1, 1, 1.0),
+        (12, month, "center"): (1, 0, 0.0),
+        (14, month, "last_update"): (1, 0, 0.0),
+        (14, month, "location"): (1, 0, 0.0),
+    }
 
 
 # Made-up payloads and stored activities: a number stored twice with equal values, a
