@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from docframe.functions import record_digest
 from docframe.operators import first_per_key, flatten_sites
 from docframe.plans.common import activity_collection, bound_records, records, sites
 from docframe.schemas import ACTIVITY_FIELDS, ACTIVITY_SCHEMA, FLAT_SITE_COLUMNS, bind
@@ -126,23 +127,25 @@ def eva_payload_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     Each record of an accepted payload counts once as ``no_number`` (no activity number),
     ``new_numbers`` (a number the collection lacks), ``equal_in_collection`` (some stored
     row equals it in all seven fields, nulls equal) or ``different_in_collection`` (the
-    number is stored, but only with other values). The collection is reduced to its
-    distinct numbered rows and to its distinct numbers (which reads the number column
-    alone), both combinable map-side; each record then meets at most one row of each,
-    so a number stored many times does not multiply the records. Payload bodies are
-    parsed once.
+    number is stored, but only with other values). Records are compared by number and a
+    SHA-256 digest of all seven fields, so the shuffles carry narrow keys, not record
+    texts. The collection is reduced to its distinct (number, digest) pairs and to its
+    distinct numbers (which reads the number column alone), both combinable map-side;
+    each record then meets at most one row of each, so a number stored many times does
+    not multiply the records. Payload bodies are parsed once.
     """
     checked = check_activity_payloads(activity_payloads(spark, data_dir))
     keep = ["payload_id", "endpoint_id", "fetched_at"]
-    recs = decode_activity_payloads(checked, keep=keep)
+    recs = decode_activity_payloads(checked, keep=keep).select(
+        *keep, "eva", record_digest(*ACTIVITY_FIELDS).alias("_rec")
+    )
     stored_rows = bound_records(spark, data_dir).where(F.col("eva").isNotNull())
-    rows = stored_rows.select(*[F.col(c).alias(f"_s_{c}") for c in ACTIVITY_FIELDS]).distinct()
-    numbers = rows.select(F.col("_s_eva").alias("eva")).distinct().withColumn("_known", F.lit(True))
-    same = [recs[c].eqNullSafe(rows[f"_s_{c}"]) for c in ACTIVITY_FIELDS]
+    rows = stored_rows.select("eva", record_digest(*ACTIVITY_FIELDS).alias("_rec")).distinct()
+    numbers = stored_rows.select("eva").distinct().withColumn("_known", F.lit(True))
     flagged = (
-        recs.join(rows, same, "left")
-        .select(*keep, "eva", F.col("_s_eva").isNotNull().alias("_same"))
+        recs.join(rows.withColumn("_same", F.lit(True)), ["eva", "_rec"], "left")
         .join(numbers, "eva", "left")
+        .withColumn("_same", F.coalesce(F.col("_same"), F.lit(False)))
     )
     known = F.coalesce(F.col("_known"), F.lit(False))
 

@@ -235,7 +235,9 @@ def test_eva_payload_overlap(spark, data_dir):
     assert got == _overlap_brute_force(P.accepted_records(spark, data_dir).collect(), OVERLAP_STORED)
 
 
-def test_eva_payload_overlap_on_stored_tables(spark, sf_small):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_eva_payload_overlap_on_stored_tables(spark, tables_root, folder):
+    sf_small = f"{tables_root}/{folder}"
     cols = ["records", "no_number", "new_numbers", "equal_in_collection", "different_in_collection"]
     got = {r.payload_id: tuple(r[c] for c in cols) for r in P.eva_payload_overlap(spark, sf_small).collect()}
     stored = [tuple(r) for r in spark.read.parquet(f"{sf_small}/eva_records.parquet").select("_id", *ACTIVITY_FIELDS).collect()]
