@@ -262,3 +262,26 @@ def test_upsert_on_stored_tables_equals_brute_force(spark, tables_root, folder):
     expected.update(("payload", None, r.payload_id, r.position, *(r[c] for c in ACTIVITY_FIELDS)) for r in payload_rows)
     got = Counter(tuple(r) for r in P.activities_upsert_by_eva(spark, sf_small).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_site_field_damage_agrees_with_ingest(spark, tables_root, folder):
+    import json
+    from collections import Counter
+
+    from docframe.schemas import SITE_FIELDS
+
+    src = f"{tables_root}/{folder}"
+    parsed = {r.payload_id for r in P.site_payload_parse_report(spark, src).collect() if r.outcome == "parsed"}
+    bodies = {r.payload_id: r.body for r in P.site_payloads(spark, src).collect() if r.payload_id in parsed}
+    ingested = {(r.payload_id, r.position): r for r in P.site_payload_ingest(spark, src).collect()}
+    fields = [f for f in SITE_FIELDS if f != "location"]
+    expected = Counter()
+    for pid, body in bodies.items():
+        doc = json.loads(body.removeprefix("\ufeff"))
+        for pos, element in enumerate(doc if isinstance(doc, list) else [doc]):
+            for f in fields:
+                if element.get(f) is not None and ingested[(pid, pos)][f] is None:
+                    expected[(pid, f)] += 1
+    got = {(r.payload_id, r.field): r.values_nulled for r in P.site_payload_field_damage(spark, src).collect() if r.field != "location"}
+    assert got == dict(expected) and got
