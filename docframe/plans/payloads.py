@@ -354,7 +354,8 @@ def sites_upsert_by_facility(spark: SparkSession, data_dir: str, target: Collect
     """Merge freshly ingested site rows into the site table, keeping each facility's newest record.
 
     On equal ``last_update`` a payload row beats a table row, then a later fetch, a greater
-    payload id and position. Rows without a facility are left out and counted.
+    payload id and position. Rows without a facility are left out: they have no identity
+    to merge on.
     """
     base = run_dir(spark, "upsert_sites")
     fresh = Collection(f"{base}/ingested")
@@ -372,8 +373,6 @@ def sites_upsert_by_facility(spark: SparkSession, data_dir: str, target: Collect
         *FLAT_SITE_COLUMNS,
     )
     candidates = table.unionByName(payload_rows)
-    obs = Observation()
-    candidates = candidates.observe(obs, F.sum(F.col("facility").isNull().cast("long")).alias("no_facility"))
     order = [F.col(c) for c in ["last_update", "_rank_source", "fetched_at", "payload_id", "position"]]
     best = first_per_key(candidates.where(F.col("facility").isNotNull()), ["facility"], order)
     merged = best.select("source", *FLAT_SITE_COLUMNS)
