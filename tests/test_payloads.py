@@ -285,3 +285,17 @@ def test_site_field_damage_agrees_with_ingest(spark, tables_root, folder):
                     expected[(pid, f)] += 1
     got = {(r.payload_id, r.field): r.values_nulled for r in P.site_payload_field_damage(spark, src).collect() if r.field != "location"}
     assert got == dict(expected) and got
+
+
+def test_monthly_field_damage_sums_the_payloads(spark, sf_small):
+    from collections import Counter
+
+    per_payload = Counter()
+    for r in P.site_payload_field_damage(spark, sf_small).collect():
+        per_payload[(r.endpoint_id, r.field)] += r.values_nulled
+    monthly = Counter()
+    for r in P.site_field_damage_by_endpoint(spark, sf_small).collect():
+        assert r.nulled_share == r.values_nulled / r.values_given
+        if r.values_nulled:
+            monthly[(r.endpoint_id, r.field)] += r.values_nulled
+    assert monthly == per_payload and monthly
