@@ -22,33 +22,38 @@ def symmetric(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` in both directions.
-    Each round takes the smallest label among a node and its neighbours, then jumps
-    each node to the label of its label (pointer jumping), which shortens long chains
-    quickly. Rounds repeat until no label changes.
+    Every node points to a parent with a smaller id, itself at first. In a round each node
+    finds the smallest grandparent among its neighbours and offers it to itself and to its
+    own parent, so whole trees are hooked onto smaller ones, and then skips to its grandparent
+    (FastSV; Zhang, Azad and Hu, 2020). Rounds grow with the logarithm of the longest chain;
+    they end when no grandparent changes.
     """
     rounds = Rounds(nodes.sparkSession, "components", keep=3)
-    labels = rounds.write(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        seen = edges.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("_nl")), "dst")
-        nearest = seen.groupBy("src").agg(F.min("_nl").alias("_nl"))
-        step = labels.join(nearest, labels["id"] == nearest["src"], "left").select(
-            "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_nl", "label")).alias("label")
-        )
-        target = step.select(F.col("id").alias("_t"), F.col("label").alias("_tl"))
-        jumped = step.join(target, step["label"] == target["_t"], "left").select(
-            "id", "_old", F.least("label", F.coalesce("_tl", "label")).alias("label")
-        )
-        obs = Observation()
-        jumped = rounds.write(jumped.observe(obs, F.sum((F.col("label") != F.col("_old")).cast("long")).alias("changed")))
-        changed = obs.get["changed"] or 0
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    state = rounds.write(nodes.select("id", F.col("id").alias("parent"), F.col("id").alias("grand")))
+    while True:
+        seen = edges.join(state.select(F.col("id").alias("dst"), F.col("grand").alias("_near")), "dst")
+        nearest = seen.groupBy(F.col("src").alias("id")).agg(F.min("_near").alias("_near"))
+        known = state.join(nearest, "id", "left")
+        offers = known.select(
+            F.explode(
+                F.array(
+                    F.struct("id", F.least("grand", "_near").alias("parent"), F.col("grand").alias("_old")),
+                    F.struct(F.col("parent").alias("id"), F.col("_near").alias("parent"), F.lit(None).alias("_old")),
+                )
+            ).alias("o")
+        ).select("o.*")
+        parents = offers.groupBy("id").agg(F.min("parent").alias("parent"), F.max("_old").alias("_old"))
+        above = parents.select(F.col("id").alias("_up"), F.col("parent").alias("grand"))
+        step = parents.join(above, parents["parent"] == above["_up"]).select("id", "parent", "grand", "_old")
+        seen_change = Observation()
+        step = rounds.write(step.observe(seen_change, F.sum((F.col("grand") != F.col("_old")).cast("long")).alias("changed")))
+        state = step.drop("_old")
+        if not seen_change.get["changed"]:
+            return state.select("id", F.col("grand").alias("label"))
 
 
 def hop_distances(nodes: DataFrame, edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
@@ -100,6 +105,8 @@ def weighted_rank(
     round, and jobs stop when the change, relative to the sum, falls below ``tol``.
     """
     n = nodes.count()
+    if n == 0:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     rounds = Rounds(nodes.sparkSession, "rank", keep=3)
     flows = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
