@@ -65,24 +65,25 @@ def pieces(column: pa.Array, word_bytes: np.ndarray = NON_BLANK) -> Iterator[Pie
     """The texts of a column in order, cut into pieces between texts."""
     data, offsets = text_buffers(column)
     row, rows = 0, len(offsets) - 1
-    powers = _powers(_BASE, PIECE_BYTES), _powers(_BASE_INVERSE, PIECE_BYTES)
+    tables = powers(_BASE, PIECE_BYTES), powers(_BASE_INVERSE, PIECE_BYTES)
     while row < rows:
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, "right")) - 1)
         stop = min(stop, row + PIECE_TEXTS)
         own = offsets[row : stop + 1]
-        yield _piece(row, data[own[0] : own[-1]], own - own[0], word_bytes, powers)
+        yield _piece(row, data[own[0] : own[-1]], own - own[0], word_bytes, tables)
         row = stop
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The powers 0 to ``n`` of a base, modulo 2 ** 64."""
     out = np.full(n + 1, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _piece(row: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> Piece:
+def _piece(row: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> Piece:
     n = len(data)
-    up, down = powers if n < len(powers[0]) else (_powers(_BASE, n), _powers(_BASE_INVERSE, n))
+    up, down = tables if n < len(tables[0]) else (powers(_BASE, n), powers(_BASE_INVERSE, n))
     inside = np.zeros(n + 1, bool)
     inside[:n] = word_bytes[data]
     border = np.zeros(n + 1, bool)
