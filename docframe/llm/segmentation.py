@@ -24,7 +24,7 @@ from docframe.llm.words import mix, powers
 from docframe.session import read_table
 
 _BLANK = 0x2581
-_CHUNK = 300_000
+_CHUNK = 1_000_000
 _FILTER_BITS = 20
 _BASE = 0x9E3779B97F4A7C15
 _DOWN = pow(_BASE, -1, 1 << 64)
@@ -70,8 +70,12 @@ class PieceLattice:
         ranks = np.array([max(0.0, -sp.get_score(i)) if sp.get_score(i) > -1e8 else 0.0 for i in ids])
         self.weights = -sharpness * np.log(ranks + 10)[order]
         self.byte_weight = -sharpness * np.log(len(ids) + 10)
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        #: Which hashes pieces, and all beginnings of pieces, have.
+        self.filter = np.zeros((2, 1 << _FILTER_BITS), bool)
+        self.filter[0, hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        for k in range(1, self.longest + 1):
+            begin = first[:-1][np.diff(first) >= k]
+            self.filter[1, mix((sums[begin + k] - sums[begin]) * down[begin]) >> np.uint64(64 - _FILTER_BITS)] = True
 
     @staticmethod
     def _sums(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +108,14 @@ class PieceLattice:
         source = np.minimum(np.repeat(begin[example], size + 1) + inside, max(len(letters) - 1, 0))
         n = len(source)
         self.piece = np.full((n, self.longest), -1, np.int32)
-        weight = np.full((n, self.longest), -np.inf)
+        weight = np.full((n, self.longest), -np.inf, np.float32)
+        open_ = np.arange(n)
         for k in range(1, self.longest + 1):
-            at = np.flatnonzero(self.rest >= k)
-            h = mix((sums[source[at] + k] - sums[source[at]]) * down[source[at]])
-            maybe = self.filter[h >> np.uint64(64 - _FILTER_BITS)]
-            at, h = at[maybe], h[maybe]
+            open_ = open_[self.rest[open_] >= k]
+            h = mix((sums[source[open_] + k] - sums[source[open_]]) * down[source[open_]])
+            short = h >> np.uint64(64 - _FILTER_BITS)
+            maybe, more = self.filter[0, short], self.filter[1, short]
+            at, h, open_ = open_[maybe], h[maybe], open_[more]
             place = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
             known = self.hashes[place] == h
             self.piece[at[known], k - 1], weight[at[known], k - 1] = self.ids[place[known]], self.weights[place[known]]
@@ -126,6 +132,8 @@ class PieceLattice:
                 total[at] = top + np.log(np.exp(ways - top[:, None]).sum(1))
                 weight[at, :k] = ways - total[at][:, None]
         self.logp = weight
+        self.sums = np.cumsum(np.exp(weight), 1)
+        self.sums /= np.maximum(self.sums[:, -1:], 1e-30)
 
     def _uniform(self, doc: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
         """A number in (0, 1) that depends on the text's seed, the place and the draw alone."""
@@ -136,17 +144,19 @@ class PieceLattice:
         """Draw pieces from each place to the end of its word; ``barred`` choices are out at the first."""
         found = []
         while len(word):
-            p = np.exp(self.logp[slot])
-            if barred.any():
-                p[(barred[:, None] >> np.arange(self.longest)) & 1 == 1] = 0
             doc = self.word_doc[word]
             place = self.begin[word] + (slot - self.start[self.kind[word]]) - self.doc_start[doc]
-            sums = np.cumsum(p, 1)
-            size = np.minimum((sums < (self._uniform(doc, place, draw) * sums[:, -1])[:, None]).sum(1), self.longest - 1)
-            row = np.arange(len(word))
+            u = np.minimum(self._uniform(doc, place, draw), 1 - 1e-7).astype(np.float32)
+            size = (self.sums[slot] < u[:, None]).sum(1)
+            left = -np.expm1(self.logp[slot, size].astype(np.float64))
+            if len(some := np.flatnonzero(barred)):
+                p = np.exp(self.logp[slot[some]].astype(np.float64))
+                p[(barred[some, None] >> np.arange(self.longest)) & 1 == 1] = 0
+                sums = np.cumsum(p, 1)
+                size[some] = (sums < (u[some] * sums[:, -1])[:, None]).sum(1)
+                left[some] = sums[:, -1] - p[np.arange(len(some)), size[some]]
+            left[left < 1e-6] = 0
             barred = barred | (1 << size)
-            left = np.maximum(sums[:, -1] - p[row, size], 0)
-            left[left < 1e-12] = 0
             found.append(Steps(doc, word, slot, place, size + 1, self.logp[slot, size], left, barred))
             slot = slot + size + 1
             on = self.rest[slot] > 0
@@ -222,7 +232,7 @@ def _joined(parts: list[Steps]) -> Steps:
     if not parts:
         return Steps(*(np.zeros(0, np.int64) for _ in range(5)), np.zeros(0), np.zeros(0), np.zeros(0, np.int64))
     joined = Steps(*(np.concatenate(x) for x in zip(*parts)))
-    order = np.lexsort((joined.place, joined.doc))
+    order = np.argsort((joined.doc << 40) | joined.place, kind="stable")
     return Steps(*(x[order] for x in joined))
 
 
