@@ -81,9 +81,17 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def letter_sums(data: np.ndarray, tables: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sums before each byte, and factors: ``(sums[j] - sums[i]) * factors[i]`` tells the bytes from i to j, whatever their case."""
+    n = len(data)
+    up, down = tables if tables and n < len(tables[0]) else (powers(_BASE, n), powers(_BASE_INVERSE, n))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_LETTER[data] * up[:n], out=sums[1:])
+    return sums, down
+
+
 def _piece(row: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> Piece:
     n = len(data)
-    up, down = tables if n < len(tables[0]) else (powers(_BASE, n), powers(_BASE_INVERSE, n))
     inside = np.zeros(n + 1, bool)
     inside[:n] = word_bytes[data]
     border = np.zeros(n + 1, bool)
@@ -91,6 +99,5 @@ def _piece(row: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarr
     before = np.concatenate([[False], inside[:-1]])
     begin = np.flatnonzero(inside & (border | ~before))
     end = np.flatnonzero(before & (border | ~inside))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LETTER[data] * up[:n], out=sums[1:])
+    sums, down = letter_sums(data, tables)
     return Piece(row, data, offsets, begin, end, mix((sums[end] - sums[begin]) * down[begin]), np.searchsorted(begin, offsets))
