@@ -16,6 +16,10 @@ from docframe.session import read_table
 ADDED = "score double, evidence array<long>"
 _STEMS = (4, 5, 6)
 _BLOCK = 64
+#: Weight of the term that all texts hold, against which the others show how much of a text they make up.
+_PLAIN = 5.0
+#: How fast votes fall off with one minus the cosine.
+_NEAR = 20
 
 
 def terms(p: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +120,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, text: str = "text", do
     expected = np.maximum(df * (n1 / n), 1e-9)
     chi = (toxic - expected) ** 2 / expected + (toxic - expected) ** 2 / np.maximum(df - expected, 1e-9)
     chosen = (chi >= 30) & (df >= 3) if 0 < n1 < n else np.zeros(len(df), bool)
-    idf = np.append(np.log(1 + n / df[chosen]), 1.0)
+    idf = np.append(np.log(1 + n / df[chosen]), _PLAIN)
     index = ExampleIndex(vocabulary[chosen], idf, np.zeros((0, len(idf))), [])
     vectors = np.concatenate([index.vectors(p) for p in parts])
     weight = {k: totals[k] / max(1, int((label_of == k).sum())) for k in totals}
@@ -128,7 +132,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, text: str = "text", do
     return ExampleIndex(vocabulary[chosen], idf, vectors[[r[0] for r in rows]], [Example(ids[i], a, b) for i, a, b in rows])
 
 
-def score_toxicity(df: DataFrame, index: ExampleIndex | None, text: str = "text", neighbours: int = 25) -> DataFrame:
+def score_toxicity(df: DataFrame, index: ExampleIndex | None, text: str = "text", neighbours: int = 10) -> DataFrame:
     """``df`` with a toxicity ``score`` from 0 to 1 and up to three nearest examples as ``evidence``.
 
     The score is the toxic share among the examples with the largest TF-IDF cosine, enough of
@@ -145,7 +149,7 @@ def score_toxicity(df: DataFrame, index: ExampleIndex | None, text: str = "text"
             key = vector.tobytes()
             if key not in seen:
                 ids, cosines = own.nearest(vector, neighbours)
-                votes = own.rows[ids] * np.exp(-8 * (1 - cosines))
+                votes = own.rows[ids] * np.exp(-_NEAR * (1 - cosines))
                 value = float(np.clip(votes @ own.share[ids] / votes.sum(), 0, 1)) if len(ids) else 0.0
                 if len(seen) > 50_000:
                     seen.clear()
