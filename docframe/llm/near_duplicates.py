@@ -20,8 +20,8 @@ from docframe.session import read_table, stored
 
 #: 40 bands of 5 values: a pair at similarity 0.75 shares no band once in 50,000 times.
 BANDS, BAND_ROWS = 40, 5
-#: Bits of an odd sketch, and the most differing bits that a pair at 0.75 has but for five standard deviations.
-SKETCH_BITS, SKETCH_DIFFERENCE = 1024, 150
+#: Bits of an odd sketch, and the largest set that it takes whole.
+SKETCH_BITS, SKETCH_ROOM = 1024, 512
 _SEEDS = np.random.default_rng(20).integers(0, 1 << 32, (2, BANDS * BAND_ROWS), np.uint64).astype(np.uint32)
 
 
@@ -50,8 +50,13 @@ def distinct_shingles(p: Piece) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(column: pa.Array):
-    """Set size, two set digests, band keys and odd sketch of each text."""
-    sizes, digests, keys, sketches = [], [], [], []
+    """Set size, two set digests, band keys, and odd sketches of each text.
+
+    An odd sketch has the parities of a MinHash sample: of the shingles whose hashes are small
+    enough to leave at most about ``SKETCH_ROOM``, so short texts are taken whole. ``level`` says how often the
+    limit was halved; a second sketch is one level up, for texts that meet slightly longer ones.
+    """
+    sizes, digests, levels, keys, sketches = [], [], [], [], []
     for p in pieces(column):
         sets, begin = distinct_shingles(p)
         size = np.diff(begin)
@@ -59,7 +64,8 @@ def _signatures(column: pa.Array):
         low = np.zeros((BANDS * BAND_ROWS, len(some)), np.uint32)
         short = mix(sets).astype(np.uint32)
         digest = np.zeros((p.texts, 2), np.uint64)
-        key, bits = np.zeros((BANDS, len(some)), np.uint64), np.zeros((len(some), SKETCH_BITS), np.uint8)
+        key, odd = np.zeros((BANDS, len(some)), np.uint64), np.zeros((len(some), 2, SKETCH_BITS // 64), np.uint64)
+        level = np.ceil(np.log2(np.maximum(size, SKETCH_ROOM) / SKETCH_ROOM)).astype(np.uint64)
         if len(some):
             for k, (a, b) in enumerate(_SEEDS.T):
                 low[k] = np.minimum.reduceat(short * (a | np.uint32(1)) + b, begin[some])
@@ -68,15 +74,17 @@ def _signatures(column: pa.Array):
             for r in range(BAND_ROWS):
                 key = mix(key * np.uint64(31) + low[r::BAND_ROWS])
             key += np.arange(BANDS, dtype=np.uint64)[:, None]
-            bit = mix(low + (np.arange(len(low), dtype=np.uint64)[:, None] << np.uint64(32))) % np.uint64(SKETCH_BITS)
-            at = bit.astype(np.int64) + np.arange(len(some)) * SKETCH_BITS
-            bits = (np.bincount(at.ravel(), minlength=bits.size) & 1).astype(np.uint8).reshape(bits.shape)
-        sizes.append(size.astype(np.int64)), digests.append(digest.view(np.int64))
-        for made, width, all_made in ((mix(key).T, BANDS, keys), (np.packbits(bits, axis=1).view(np.uint64), SKETCH_BITS // 64, sketches)):
+            drawn, owner = mix(sets + np.uint64(3)), np.repeat(np.arange(len(some)), size[some])
+            for up in (0, 1):
+                small = np.flatnonzero(drawn & ((np.uint64(1) << (level[some][owner] + np.uint64(up))) - np.uint64(1)) == 0)
+                place = (drawn[small] >> np.uint64(32)) % np.uint64(SKETCH_BITS)
+                np.bitwise_xor.at(odd, (owner[small], up, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+        sizes.append(size.astype(np.int64)), digests.append(digest.view(np.int64)), levels.append(level.astype(np.int32))
+        for made, width, all_made in ((mix(key).T, BANDS, keys), (odd, SKETCH_BITS // 32, sketches)):
             ends = np.concatenate([[0], np.cumsum(size > 0) * width]).astype(np.int32)
             all_made.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(made).view(np.int64).ravel())))
     digest = np.concatenate(digests)
-    return np.concatenate(sizes), digest[:, 0], digest[:, 1], pa.concat_arrays(keys), pa.concat_arrays(sketches)
+    return np.concatenate(sizes), digest[:, 0], digest[:, 1], np.concatenate(levels), pa.concat_arrays(keys), pa.concat_arrays(sketches)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = 75, broadcast_rows: int = 500_000, hub_rows: int = 1000) -> DataFrame:
@@ -129,7 +137,7 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     Rows with a null id are compared with nothing and kept.
     """
     docs = df.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    signed = stored(with_columns(docs, ["text"], "n long, set1 long, set2 long, keys array<long>, sketch array<long>", lambda: _signatures).drop("text"), "signatures")
+    signed = stored(with_columns(docs, ["text"], "n long, set1 long, set2 long, level int, keys array<long>, sketch array<long>", lambda: _signatures).drop("text"), "signatures")
     real = signed.where("n > 0 and id is not null")
     firsts = real.groupBy("set1", "set2", "n").agg(F.min("id").alias("first"))
     members = stored(real.select("id", "set1", "set2", "n").join(firsts, ["set1", "set2", "n"]).select("id", "first"), "members")
@@ -149,14 +157,20 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     placed = buckets.select("id", "key").join(labels, "id")
     parts = placed.groupBy("key", "label").agg(F.count("*").alias("rows"))
     split = parts.groupBy("key").agg(F.max_by("label", F.struct("rows", "label")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_ = placed.join(split, "key").join(ones.select("id", "n", "sketch"), "id")
-    open_ = stored(open_.select("key", "id", "label", "main", "n", "sketch"), "open-buckets")
+    open_ = placed.join(split, "key").join(ones.select("id", "n", "level", "sketch"), "id")
+    open_ = stored(open_.select("key", "id", "label", "main", "n", "level", "sketch"), "open-buckets")
     x, y = open_.where("label != main").alias("x"), open_.alias("y")
-    apart = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    level = F.greatest("x.level", "y.level")
+    words = range(SKETCH_BITS // 64)
+    own, other = ([F.get(f"{t}.sketch", (level - F.col(f"{t}.level")) * len(words) + i) for i in words] for t in "xy")
+    apart = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(own, other)), F.lit(0))
+    # At similarity 0.75 a seventh of both sizes differs, and odd bits never count more than that.
+    most = (F.col("x.n") + F.col("y.n")) / 7 / F.pow(F.lit(2.0), level)
+    most += F.when(level > 0, 5 * F.sqrt(most)).otherwise(0)
     once = (F.col("y.label") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     near_size = (100 * F.col("x.n") >= 75 * F.col("y.n")) & (100 * F.col("y.n") >= 75 * F.col("x.n"))
     same = F.col("x.key") == F.col("y.key")
-    rest = x.join(y, same & (F.col("x.label") != F.col("y.label")) & once & near_size & (apart <= SKETCH_DIFFERENCE))
+    rest = x.join(y, same & (F.col("x.label") != F.col("y.label")) & once & near_size & (apart <= most))
     rest = rest.select(F.col("y.id").alias("a"), F.col("x.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     more = stored(confirmed(stored(rest, "other-pairs"), docs), "links")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -146,7 +147,7 @@ def score_toxicity(df: DataFrame, index: ExampleIndex | None, text: str = "text"
         own, seen = shared(), {}
 
         def score(vector: np.ndarray):
-            key = vector.tobytes()
+            key = blake2b(vector.tobytes(), digest_size=16).digest()
             if key not in seen:
                 ids, cosines = own.nearest(vector, neighbours)
                 votes = own.rows[ids] * np.exp(-_NEAR * (1 - cosines))
