@@ -24,7 +24,7 @@ from docframe.llm.words import mix, powers
 from docframe.session import read_table
 
 _BLANK = 0x2581
-_CHUNK = 1_000_000
+_CHUNK = 250_000
 _FILTER_BITS = 20
 _BASE = 0x9E3779B97F4A7C15
 _DOWN = pow(_BASE, -1, 1 << 64)
@@ -64,7 +64,7 @@ class PieceLattice:
         letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         first = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         sums, down = self._sums(letters)
-        hashes = mix((sums[first[1:]] - sums[first[:-1]]) * down[first[:-1]])
+        hashes = (sums[first[1:]] - sums[first[:-1]]) * down[first[:-1]]
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids, np.int32)[order]
         ranks = np.array([max(0.0, -sp.get_score(i)) if sp.get_score(i) > -1e8 else 0.0 for i in ids])
@@ -75,7 +75,7 @@ class PieceLattice:
         self.filter[0, hashes >> np.uint64(64 - _FILTER_BITS)] = True
         for k in range(1, self.longest + 1):
             begin = first[:-1][np.diff(first) >= k]
-            self.filter[1, mix((sums[begin + k] - sums[begin]) * down[begin]) >> np.uint64(64 - _FILTER_BITS)] = True
+            self.filter[1, (sums[begin + k] - sums[begin]) * down[begin] >> np.uint64(64 - _FILTER_BITS)] = True
 
     @staticmethod
     def _sums(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +112,8 @@ class PieceLattice:
         open_ = np.arange(n)
         for k in range(1, self.longest + 1):
             open_ = open_[self.rest[open_] >= k]
-            h = mix((sums[source[open_] + k] - sums[source[open_]]) * down[source[open_]])
+            at = source[open_]
+            h = (sums[at + k] - sums[at]) * down[at]
             short = h >> np.uint64(64 - _FILTER_BITS)
             maybe, more = self.filter[0, short], self.filter[1, short]
             at, h, open_ = open_[maybe], h[maybe], open_[more]
@@ -122,7 +123,7 @@ class PieceLattice:
         spelled = np.flatnonzero((self.rest > 0) & (self.piece[:, 0] < 0))
         weight[spelled, 0] = self.byte_weight * _utf8_size(letters[source[spelled]])
 
-        total, order = np.zeros(n), np.argsort(self.rest, kind="stable")
+        total, order = np.zeros(n, np.float32), np.argsort(self.rest, kind="stable")
         edges = np.searchsorted(self.rest[order], np.arange(self.rest.max(initial=0) + 2))
         for d in range(1, len(edges) - 1):
             at, k = order[edges[d] : edges[d + 1]], min(d, self.longest)
