@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Sequence
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StringType, BooleanType, StructType
 
 Columns = Sequence[pa.Array]
+#: Rows that are worked on at once.
+_ROWS = 1024
 
 
 def share(spark: SparkSession, value: object) -> Callable[[], object]:
@@ -30,6 +33,13 @@ def arrow_type(kind: DataType) -> pa.DataType:
     return {LongType: pa.int64, IntegerType: pa.int32, DoubleType: pa.float64, StringType: pa.string, BooleanType: pa.bool_}[type(kind)]()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker lives on after its task, next to others."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """``df`` without the columns of these names, whatever their case."""
     gone = {n.lower() for n in names}
@@ -51,10 +61,12 @@ def with_columns(df: DataFrame, inputs: Sequence[str], added: str, start: Callab
 
     def run(batches):
         work = start()
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for at in range(0, whole.num_rows, _ROWS):
+                batch = whole.slice(at, _ROWS)
                 made = work(*batch.columns[n:])
                 made = [x if isinstance(x, pa.Array) and x.type == k else pa.array(x, k) for x, k in zip(made, kinds)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:n], *made], names)
+        release_memory()
 
     return fed.mapInArrow(run, StructType(rest.schema.fields + new.fields))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docframe.llm.batches import with_columns
+from docframe.llm.batches import release_memory, with_columns
 from docframe.llm.words import Piece, mix, pieces
 from docframe.operators.graph import connected_components
 from docframe.session import read_table, stored
@@ -121,6 +121,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = 75, broadcast_ro
                             a.append(hubs_[row]), b.append(ids[row])
                             break
             yield pa.RecordBatch.from_arrays([pa.array(a, batch["a"].type), pa.array(b, batch["id"].type)], ["a", "b"])
+        release_memory()
 
     kind = docs.schema["id"].dataType.simpleString()
     return lined_up.select("id", "a", "run", "partner", "text").mapInArrow(run, f"a {kind}, b {kind}")
