@@ -225,20 +225,11 @@ def remove_contamination(docs: DataFrame, items: DataFrame, text: str = "text",
     """
     marked = mark_contamination(docs.withColumn("_text", F.col(f"`{text}`")), items, "_text", **options)
 
-    def start():
-        def work(texts, spans):
-            out = []
-            for x, cut in zip(texts.to_pylist(), spans.to_pylist()):
-                if cut:
-                    data = x.encode()
-                    x = b" ".join(data[a:b] for a, b in zip([0, *cut[1::2]], [*cut[::2], len(data)])).decode()
-                out.append(x)
-            return (out,)
-
-        return work
-
-    kept = marked.where(F.col("n_hit") <= max_share * F.col("n_words"))
-    cleaned = with_columns(kept, ["_text", "spans"], f"`{text}` string", start)
+    edges = F.concat(F.array(F.lit(0).cast("long")), "spans", F.array(F.octet_length("_text").cast("long")))
+    part = "substring(cast(_text as binary), cast(_edges[2 * i] + 1 as int), cast(_edges[2 * i + 1] - _edges[2 * i] as int))"
+    rest = F.expr(f"array_join(transform(sequence(0, int(size(spans) / 2)), i -> cast({part} as string)), ' ')")
+    kept = marked.where(F.col("n_hit") <= max_share * F.col("n_words")).withColumn("_edges", edges)
+    cleaned = kept.withColumn(text, F.when(F.size("spans") > 0, rest).otherwise(F.col("_text")))
     return cleaned.select([F.col(f"`{c}`") for c in docs.columns])
 
 

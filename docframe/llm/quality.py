@@ -55,7 +55,7 @@ class Shard:
         width = len(known) + 1
         below, before = np.full((1, width), 1 / 256), np.zeros(1, np.int64)
         tables, self.step = [], []
-        for k, ((gram, n), cut) in enumerate(zip(levels, cuts)):
+        for k, ((gram, n), cut) in enumerate(zip(levels if len(known) else [], cuts)):
             context, row = np.unique(gram >> 8, return_inverse=True)
             total, kept = np.bincount(row, n, len(context)), np.zeros((len(context), width))
             kept[row, self.letter[gram & 255]] = n - cut.of(n)
