@@ -53,21 +53,25 @@ class Shard:
         self.letter = np.full(256, len(known), np.int64)
         self.letter[known] = np.arange(len(known))
         width = len(known) + 1
-        below, before = np.full((1, width), 1 / 256), np.zeros(1, np.int64)
+        below, before = np.full((1, width), 1 / 256, np.float32), np.zeros(1, np.int64)
         tables, self.step = [], []
         for k, ((gram, n), cut) in enumerate(zip(levels if len(known) else [], cuts)):
             context, row = np.unique(gram >> 8, return_inverse=True)
-            total, kept = np.bincount(row, n, len(context)), np.zeros((len(context), width))
+            total, kept = np.bincount(row, n, len(context)), np.zeros((len(context), width), np.float32)
             kept[row, self.letter[gram & 255]] = n - cut.of(n)
             free = np.bincount(row, cut.of(n), len(context)) / total
             parent = np.searchsorted(before, context & ((1 << 8 * (k - 1)) - 1)) if k else np.zeros(len(context), np.int64)
-            below = kept / total[:, None] + free[:, None] * below[parent]
+            kept /= total[:, None].astype(np.float32)
+            below = below[parent]
+            below *= free[:, None].astype(np.float32)
+            below += kept
+            del kept
             if k:
                 step = np.full((len(before), width), -1, np.int32)
                 step[parent, self.letter[(context >> 8 * (k - 1)) & 255]] = np.arange(len(context))
                 self.step.append(step)
             before = context
-            tables.append(np.log2(below).astype(np.float32))
+            tables.append(np.log2(below))
         self.start = np.cumsum([0, *map(len, tables)])
         self.table = np.concatenate(tables) if tables else np.full((1, width), -8, np.float32)
 
