@@ -271,7 +271,8 @@ def import_restart(spark: SparkSession, data_dir: str, collection: str | None =
     payloads = read_table(spark, data_dir, "eva_payloads")
     while import_restartable(spark, payloads, collection, max_chunks=2) > 0:
         pass
-    return spark.read.parquet(collection).select("payload_id", "position", *ACTIVITY_FIELDS)
+    schema = decode_activity_payloads(check_activity_payloads(payloads.limit(0))).schema
+    return spark.read.schema(schema).parquet(collection).select("payload_id", "position", *ACTIVITY_FIELDS)
 
 
 def fetch_endpoint_payloads(spark: SparkSession, data_dir: str, target: Collection | None = None, timeout: float = 10.0) -> DataFrame:

@@ -79,8 +79,7 @@ def center_contacts_sql(spark: SparkSession, data_dir: str, view: str = "sites")
     """``center_contacts`` written as SQL over a session view of the site table."""
     sites(spark, data_dir).createOrReplaceTempView(view)
     return spark.sql(
-        f"SELECT center, contact, phone, zipcode FROM {view} WHERE status = :status "
-        "GROUP BY center, contact, phone, zipcode ORDER BY center, contact, phone, zipcode",
+        f"SELECT DISTINCT center, contact, phone, zipcode FROM {view} WHERE status = :status ORDER BY ALL",
         args={"status": "Active"},
     )
 

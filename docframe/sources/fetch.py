@@ -20,14 +20,14 @@ def _fetcher(timeout: float):
         for pdf in batches:
             out = []
             for endpoint_id, url in zip(pdf["endpoint_id"], pdf["url"]):
-                started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                started = dt.datetime.now(dt.timezone.utc)
                 status, body, error = None, None, None
                 try:
                     with urllib.request.urlopen(url, timeout=timeout) as resp:
                         status = getattr(resp, "status", None) or 200
                         body = resp.read().decode("utf-8", errors="replace")
                 except Exception as e:  # the failure is stored with the row
-                    error = f"{type(e).__name__}: {e}"[:500]
+                    error = f"{type(e).__name__}: {e}"
                 out.append((endpoint_id, url, started, status, body, error))
             yield pd.DataFrame(out, columns=["endpoint_id", "url", "fetched_at", "status", "body", "error"])
 
