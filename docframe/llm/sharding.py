@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from docframe.llm.batches import without
-from docframe.session import read_table
+from docframe.session import read_table, run_dir
 
 ADDED = ("shard", "slot")
 
@@ -40,7 +40,8 @@ def shuffle_into_shards(df: DataFrame, key: str, shards: int, seed: int = 0, gro
     """
     spark = df.sparkSession
     rows = without(df, ADDED)
-    whole = F.xxhash64(*[F.col(f"`{f.name}`") for f in rows.schema if not isinstance(f.dataType, MapType)])
+    told = [F.col(f"`{f.name}`") for f in rows.schema if not isinstance(f.dataType, MapType)]
+    rows, whole = rows.withColumn("_whole", F.xxhash64(*told)), F.col("_whole")
 
     def draw(what: str):
         return F.xxhash64(F.lit(f"{seed} {what}"), F.col(f"`{key}`"), whole)
@@ -61,20 +62,36 @@ def shuffle_into_shards(df: DataFrame, key: str, shards: int, seed: int = 0, gro
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("shard", "_part").count().select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     order = Window.partitionBy("shard", "_part").orderBy(draw("order"), whole)
-    out = placed.withColumn("_place", F.row_number().over(order)).join(starts, ["shard", "_part"])
-    return out.withColumn("slot", F.col("_start") + F.col("_place") - 1).drop("_group", "_rank", "_ends", "_part", "_start", "_place")
+    out = placed.withColumn("_place", F.row_number().over(order)).join(F.broadcast(starts), ["shard", "_part"])
+    return out.withColumn("slot", F.col("_start") + F.col("_place") - 1).drop("_whole", "_group", "_rank", "_ends", "_part", "_start", "_place")
+
+
+def write_shards(shuffled: DataFrame) -> DataFrame:
+    """Write each shard to a folder of its own below the shared folder and return all of them read back.
+
+    Every file has its rows in the order of their slots.
+    """
+    spark = shuffled.sparkSession
+    path = run_dir(spark, "shards")
+    ordered = shuffled.sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return spark.read.schema(shuffled.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt out to 24 shards, row counts at most one apart.
 
-    ``size`` is the UTF-8 length of the text plus eight bytes for the row. The number of shards
-    is part of the random draw, so ``grown_shard``, which fits other laws, is null.
+    The shards hold the whole documents; ``size``, the UTF-8 length of the text plus eight bytes
+    for the row, and ``text_crc32`` are taken from the written shards. The number of shards is
+    part of the random draw, so ``grown_shard``, which fits other laws, is null.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
-    return shuffle_into_shards(docs, "doc_id", 24).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return write_shards(shuffle_into_shards(read_table(spark, data_dir, "documents"), "doc_id", 24)).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -67,3 +67,13 @@ def test_communication_matrix_has_the_mean_of_a_uniform_shuffle():
 def test_documents_keep_their_sizes_in_shards(spark, sf_small):
     shards = document_shards(spark, sf_small)
     assert shards.select("shard").distinct().count() == 24 and shards.count() == spark.read.parquet(f"{sf_small}/documents.parquet").count()
+
+
+def test_shards_hold_the_whole_documents(spark, sf_small):
+    shards, documents = document_shards(spark, sf_small), spark.read.parquet(f"{sf_small}/documents.parquet")
+    files = shards.inputFiles()
+    assert files and all("/shard=" in f for f in files)
+    arrived = spark.read.parquet(*files).select(documents.columns)
+    assert arrived.count() == documents.count() and arrived.exceptAll(documents).isEmpty()
+    sums = documents.select("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    assert shards.select("doc_id", "text_crc32").exceptAll(sums).isEmpty()
