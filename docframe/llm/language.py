@@ -30,8 +30,9 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and length(trim(text)) > 0")
     middle = F.greatest(F.lit(1), ((F.length("text") - slice_chars) / 2).cast("int"))
     cut = known.select("lang", F.xxhash64("text").alias("pick"), F.substring("text", middle, F.lit(slice_chars)).alias("part"))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "part"))
-    picked = cut.withColumn("n", first).where(F.col("n") <= rows)
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
+    chosen = cut.select("lang", "pick").distinct().withColumn("n", first).where(F.col("n") <= rows)
+    picked = cut.join(F.broadcast(chosen), ["lang", "pick"]).groupBy("lang", "n").agg(F.min("part").alias("part"))
     found: dict[str, dict[bytes, None]] = {}
     for r in picked.orderBy("lang", "n").collect():
         found.setdefault(r["lang"], {})[letters(r["part"])] = None

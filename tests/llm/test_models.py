@@ -36,6 +36,12 @@ def test_language_of_unseen_documents(spark, sf_small, documents):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_copies_do_not_crowd_out_language_samples(spark):
+    rows = [("en", words(20, k)) for k in range(12) for _ in range(10)]
+    samples = language_samples(spark.createDataFrame(rows, "lang string, text string"), rows=10)
+    assert len(set(samples["en"])) == 10
+
+
 def test_language_rejects_texts_without_letters(odd, documents):
     out = {r["doc_id"]: r for r in identify_language(odd, language_samples(documents)).collect()}
     assert all(out[i]["lang_pred"] == "und" and out[i]["rejected"] for i in (901, 902, 903, 905))
