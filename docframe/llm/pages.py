@@ -151,6 +151,13 @@ class Shape:
         for s in self.below:
             yield from s.walk()
 
+    def shown(self) -> Iterator[Shape]:
+        """The nodes that may hold article text."""
+        if not self.aside:
+            yield self
+            for s in self.below:
+                yield from s.shown()
+
 
 def shape(node: Node) -> Shape:
     """The shape of an element: its block elements, alike neighbours as one; line-level ones are text."""
@@ -222,14 +229,19 @@ def own_text(s: Shape) -> tuple[str, int]:
     return " ".join("".join(texts).split()), links
 
 
+def text_hash(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace"))
+
+
 @dataclass
 class Slot:
-    """What the pages of a host put into one node of the wrapper."""
+    """What the pages of a host put into one node of the wrapper; ``hash`` is that of the text if all have the ``same``."""
 
     pages: int
     same: bool
     chars: int
     links: int
+    hash: int = 0
 
     @property
     def template(self) -> bool:
@@ -261,6 +273,19 @@ def content_region(top: Shape, slots: dict[int, Slot]) -> Shape:
     return region
 
 
+def around_article(region: Shape, slots: dict[int, Slot]) -> set[int]:
+    """The wrapper's nodes before and after the running text of a region; an ``article`` has none.
+
+    What all articles of a host share between their own texts, such as a subheading, is part of them.
+    """
+    nodes = list(region.walk())
+    shown = {id(s) for s in region.shown()}
+    running = [i for i, s in enumerate(nodes) if id(s) in shown and slots[id(s)].running]
+    if region.tag == "article" or not running:
+        return set()
+    return {id(s) for s in nodes[: running[0]] + nodes[running[-1] + 1 :]}
+
+
 def own_slots(top: Shape) -> dict[int, Slot]:
     """A page's own slots, where no other page tells more."""
     return {id(s): Slot(1, False, len(t), links) for s in top.walk() for t, links in [own_text(s)]}
@@ -275,7 +300,9 @@ def main_text(page: str, wrapper: Shape | None = None, slots: dict[int, Slot] |
         pairs = align(top, wrapper)[1]
         target = content_region(wrapper, slots)
         region = next((x for x, y in pairs if y is target), None)
-        template = {id(n) for x, y in pairs if slots[id(y)].template and slots[id(y)].chars and not y.below for n in x.nodes}
+        around = around_article(target, slots)
+        constant = [(x, slots[id(y)]) for x, y in pairs if id(y) in around and slots[id(y)].template and slots[id(y)].chars and not y.below]
+        template = {id(n) for x, slot in constant if text_hash(own_text(x)[0]) == slot.hash for n in x.nodes}
     text = " ".join(t for n in region.nodes for t in blocks(n, lambda n: n.aside or id(n) in template)) if region else ""
     if not text:
         text = " ".join(t for n in content_region(top, own_slots(top)).nodes for t in blocks(n))
@@ -283,26 +310,31 @@ def main_text(page: str, wrapper: Shape | None = None, slots: dict[int, Slot] |
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """The wrapper of each ``host``: its most common page shape and what fills each node of it."""
+    """The wrapper of each ``host``: its most common page shape and what fills each node of it.
+
+    Pages that show the same article text count once: what copies share is not template.
+    """
 
     def start():
         def work(column):
-            shapes, slots = [], []
+            shapes, slots, articles = [], [], []
             for x in column:
                 top = shape(parse(x.as_py() or ""))
                 shapes.append(str(top))
-                found = [own_text(s) for s in top.walk()]
-                slots.append([v for t, links in found for v in (zlib.crc32(t.encode("utf-8", "replace")), len(t), links)])
-            return shapes, slots
+                found = {id(s): own_text(s) for s in top.walk()}
+                slots.append([v for t, links in found.values() for v in (text_hash(t), len(t), links)])
+                articles.append(text_hash("\n".join(found[id(s)][0] for s in top.shown())))
+            return shapes, slots, articles
 
         return work
 
-    read = stored(with_columns(pages.select("host", "html"), ["html"], "shape string, filled array<long>", start).drop("html"), "page-shapes")
+    read = stored(with_columns(pages.select("host", "html"), ["html"], "shape string, filled array<long>, article long", start).drop("html"), "page-shapes")
+    read = read.groupBy("host", "shape", "article").agg(F.min("filled").alias("filled"))
     common = read.groupBy("host", "shape").count().groupBy("host").agg(F.max_by("shape", F.struct("count", "shape")).alias("shape"))
     nodes = read.join(common, ["host", "shape"]).select("host", "shape", "filled", F.explode(F.sequence(F.lit(0), (F.size("filled") / 3 - 1).cast("int"))).alias("node"))
     hash_, chars, links = (F.col("filled")[F.col("node") * 3 + i] for i in range(3))
-    filled = nodes.groupBy("host", "shape", "node").agg(F.count("*").alias("pages"), (F.min(hash_) == F.max(hash_)).alias("same"), F.sum(chars).alias("chars"), F.sum(links).alias("links"))
-    slots = F.array_sort(F.collect_list(F.struct("node", "pages", "same", "chars", "links")))
+    filled = nodes.groupBy("host", "shape", "node").agg(F.count("*").alias("pages"), (F.min(hash_) == F.max(hash_)).alias("same"), F.sum(chars).alias("chars"), F.sum(links).alias("links"), F.min(hash_).alias("hash"))
+    slots = F.array_sort(F.collect_list(F.struct("node", "pages", "same", "chars", "links", "hash")))
     return filled.groupBy("host").agg(F.first("shape").alias("shape"), slots.alias("slots"))
 
 
@@ -328,7 +360,7 @@ def extract_main_text(df: DataFrame, url: str = "url", page: str = "html") -> Da
                     wrappers.clear()
                 found = json.loads(text)
                 top = read_shape(found["shape"])
-                wrappers[text] = top, {id(s): Slot(x["pages"], x["same"], x["chars"], x["links"]) for s, x in zip(top.walk(), found["slots"])}
+                wrappers[text] = top, {id(s): Slot(x["pages"], x["same"], x["chars"], x["links"], x["hash"]) for s, x in zip(top.walk(), found["slots"])}
             return wrappers[text]
 
         return lambda column, known: ([main_text(p.as_py() or "", *wrapper(w.as_py())) for p, w in zip(column, known)],)

@@ -29,6 +29,18 @@ def test_main_text_of_pages(spark):
     assert [got[i] for i in (20, 21, 22, 23, 24)] == ["", "", "plain text", "open tags", "deep"]
 
 
+def test_copied_articles_and_shared_subheadings_are_not_template(spark):
+    """Made-up pages: on one host most are copies of one article, on the other all share a subheading."""
+    copied = [(i, "http://a.example/x", page(f"<h1>Copy</h1><p>{words(40, 1)}</p>")) for i in range(6)]
+    other = [(9, "http://a.example/y", page(f"<h1>Other</h1><p>{words(40, 2)}</p><ul><li>{words(30, 3)}</li></ul>"))]
+    shared = [(20 + i, "http://b.example/x", page(f"<h1>Title {i}</h1><p>{words(30, i)}</p><h2>Background</h2><p>{words(30, 50 + i)}</p>")) for i in range(8)]
+    df = spark.createDataFrame(copied + other + shared, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_main_text(df).collect()}
+    assert all(got[i] == f"Copy {words(40, 1)}" for i in range(6))
+    assert got[9] == f"Other {words(40, 2)} {words(30, 3)}"
+    assert all(got[20 + i] == f"Title {i} {words(30, i)} Background {words(30, 50 + i)}" for i in range(8))
+
+
 def test_segmentations_decode_to_the_text(spark):
     rows = [(i, words(30, i)) for i in range(20)] + [r for r in ODD if r[0] != 906]
     df = spark.createDataFrame(rows, "doc_id long, text string")
