@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StringType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
 Columns = Sequence[pa.Array]
 #: Rows that are worked on at once.
@@ -30,7 +30,7 @@ def arrow_type(kind: DataType) -> pa.DataType:
     """Arrow's type for the result types used here."""
     if isinstance(kind, ArrayType):
         return pa.list_(arrow_type(kind.elementType))
-    return {LongType: pa.int64, IntegerType: pa.int32, DoubleType: pa.float64, StringType: pa.string, BooleanType: pa.bool_}[type(kind)]()
+    return {LongType: pa.int64, IntegerType: pa.int32, DoubleType: pa.float64, StringType: pa.string, BinaryType: pa.binary, BooleanType: pa.bool_}[type(kind)]()
 
 
 def release_memory() -> None:
