@@ -99,34 +99,36 @@ class TokenAligner:
         """The function that aligns a batch of texts, with the tokenizers loaded."""
         encoders = [s.start() for s in self.sides]
         spelled = [pa.array(s.tokens, pa.binary()) for s in self.sides]
-        sizes = [[len(t) for t in s.tokens] for s in self.sides]
-        widths = [np.array(n) for n in sizes]
+        widths = [np.array([len(t) for t in s.tokens]) for s in self.sides]
         spaced = [np.array([t[:1] == b" " for t in s.tokens]) for s in self.sides]
-        names = [[str(i) for i in range(len(s.tokens))] for s in self.sides]
-        number = dict(zip(self.pairs.tolist(), range(len(self.pairs))))
+        # Every id as text with what can follow it: another token of its group, the other side, the next group.
+        written = pa.array([f"{i}{mark}" for i in range(max(map(len, widths))) for mark in ",|;"])
         memo: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
-        def window(key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-            """Groups of a window of token ids as text, and the numbers of its linked pairs."""
-            a, b = (memoryview(ids).cast("i").tolist() for ids in key)
-            groups, links = [], []
-            i = j = at = bt = 0
-            x, y = sizes[0][a[0]], sizes[1][b[0]]
-            while True:
-                if x == y:
-                    links.append(number[(a[i] << 32) + b[j]])
-                    i, j = i + 1, j + 1
-                    groups.append(",".join([names[0][t] for t in a[at:i]]) + "|" + ",".join([names[1][t] for t in b[bt:j]]))
-                    if i == len(a):
-                        return ";".join(groups), array("i", links).tobytes()
-                    at, bt = i, j
-                    x, y = x + sizes[0][a[i]], y + sizes[1][b[j]]
-                elif x < y:
-                    i += 1
-                    x += sizes[0][a[i]]
-                else:
-                    j += 1
-                    y += sizes[1][b[j]]
+        def align_windows(ids: list[np.ndarray], closes: list[np.ndarray], cuts: list[np.ndarray], some: np.ndarray) -> list[tuple[str, bytes]]:
+            """For some windows their groups as text and the numbers of their linked pairs.
+
+            ``closes`` tells which tokens end where one of the other side ends, ``cuts`` where windows end.
+            """
+            own, closing, group = [], [], []
+            for i, close, cut in zip(ids, closes, cuts):
+                first, size = np.append(0, cut[:-1])[some], np.diff(cut, prepend=0)[some]
+                at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                own.append(i[at])
+                closing.append(close[at])
+                group.append(np.cumsum(closing[-1]) - closing[-1])
+            groups = closing[0].sum()
+            before = [np.append(0, np.cumsum(np.bincount(g, minlength=groups))) for g in group]
+            order = np.empty(len(own[0]) + len(own[1]), np.int64)
+            order[np.arange(len(own[0])) + before[1][group[0]]] = 3 * own[0] + closing[0]
+            order[np.arange(len(own[1])) + before[0][group[1] + 1]] = 3 * own[1] + 2 * closing[1]
+            text = written.take(pa.array(order))
+            starts = np.frombuffer(text.buffers()[1], np.int32)
+            text = text.buffers()[2].to_pybytes().decode()
+            links = np.searchsorted(self.pairs, (own[0][closing[0]].astype(np.int64) << 32) + own[1][closing[1]]).astype(np.int32).tobytes()
+            ends = np.append(0, np.cumsum(np.add.reduceat(closes[0], np.append(0, cuts[0][:-1]), dtype=np.int64)[some]))
+            at = starts[before[0][ends] + before[1][ends]].tolist()
+            return [(text[x : y - 1], links[4 * i : 4 * j]) for x, y, i, j in zip(at, at[1:], ends.tolist(), ends[1:].tolist())]
 
         def unchanged(texts: list[str], ids: list[np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
             """Whether both tokenizers' bytes for a text are a blank and the text."""
@@ -146,19 +148,19 @@ class TokenAligner:
             # The texts now lie one after another, at the same bytes in both.
             ends = [np.cumsum(n[i]) for n, i in zip(widths, ids)]
             opens = [np.append(s[i[1:]], True)[: len(i)] for s, i in zip(spaced, ids)]
-            shared = [np.zeros(len(ids[0]) and ends[0][-1] + 1, bool) for _ in ids]
-            for mark, end, before in zip(shared, ends, opens):
-                mark[end[before]] = True
-            cuts = [np.flatnonzero(before & mark[end]) + 1 for end, before, mark in zip(ends, opens, reversed(shared))]
-            keys = []
+            reached = [np.zeros(len(ids[0]) and ends[0][-1] + 1, np.int8) for _ in ids]
+            for mark, end, before in zip(reached, ends, opens):
+                mark[end] = 1 + before
+            closes = [mark[end] > 0 for end, mark in zip(ends, reversed(reached))]
+            cuts = [np.flatnonzero(before & (mark[end] == 2)) + 1 for end, before, mark in zip(ends, opens, reversed(reached))]
+            sides = []
             for i, cut in zip(ids, cuts):
                 raw, at = i.astype(np.int32).tobytes(), (4 * cut).tolist()
-                keys.append([raw[x:y] for x, y in zip([0, *at], at)])
-            parts = []
-            for key in zip(*keys):
-                if (part := memo.get(key)) is None:
-                    part = memo[key] = window(key)
-                parts.append(part)
+                sides.append([raw[x:y] for x, y in zip([0, *at], at)])
+            keys = list(zip(*sides))
+            if new := {key: w for w, key in enumerate(keys) if key not in memo}:
+                memo.update(zip(new, align_windows(ids, closes, cuts, np.array(list(new.values())))))
+            parts = [memo[key] for key in keys]
             if len(memo) > _REMEMBERED:
                 memo.clear()
             bounds = np.concatenate([[0], np.searchsorted(cuts[0], np.cumsum(counts[0]), "right")]).tolist()
