@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Workers get these functions by value, so they need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A coordinate as decimal text: optional sign, ASCII digits, optionally a point and digits.
 DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 

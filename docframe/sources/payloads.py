@@ -1,21 +1,17 @@
 """Fetched JSON payloads: strict validation of activity documents, tolerant site parsing.
 
-Payload bodies are parsed on the executors with Spark's JSON functions. Activity bodies
-go through Spark's variant type, which keeps each element's JSON kind, so the strict
-rules (known keys only, integer activity numbers, scalar fields) are checked exactly.
-Site bodies are read under the stored schema with ``from_json``, which keeps what fits
-and nulls what does not.
+Both kinds of payload go through ``json_document``, which reads each body once on the executors and
+keeps the text of numbers. The rules on top of it are column expressions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from docframe.functions.activity import SIGNED_DIGITS
 from docframe.operators.sites import flatten_sites
-from docframe.schemas import ACTIVITY_FIELDS, SITE_FIELDS, SITE_SCHEMA
+from docframe.schemas import ACTIVITY_FIELDS, ACTIVITY_SCHEMA, SITE_FIELDS, SITE_SCHEMA
+from docframe.sources.json_documents import json_document, typed_fields, utc_timestamp
 
 # Keys an activity element may hold, case-sensitive.
 ACTIVITY_KEYS = list(ACTIVITY_FIELDS)
@@ -23,102 +19,38 @@ ACTIVITY_KEYS = list(ACTIVITY_FIELDS)
 # Rejection reasons, in the order they are checked.
 REJECT_REASONS = ["invalid_json", "not_array", "non_object_element", "unknown_key", "bad_eva", "bad_field"]
 
-_INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
-
-
-def _as_object(e: Column) -> Column:
-    return F.try_variant_get(e, "$", "map<string,variant>")
-
-
-def _is_container(v: Column) -> Column:
-    k = F.schema_of_variant(v)
-    return k.startswith("OBJECT") | k.startswith("ARRAY")
-
-
-def _eva_ok(x: Column) -> Column:
-    kind = F.schema_of_variant(x)
-    as_long = F.try_variant_get(x, "$", "bigint")
-    as_text = F.try_variant_get(x, "$", "string")
-    return F.coalesce(
-        x.isNull()
-        | F.is_variant_null(x)
-        | (kind.isin(_INTEGER_KINDS) & as_long.between(_INT_MIN, _INT_MAX))
-        | ((kind == "STRING") & as_text.rlike(SIGNED_DIGITS) & as_text.try_cast("int").isNotNull()),
-        F.lit(False),
-    )
-
 
 def element_reason(e: Column) -> Column:
     """The first rule an activity element breaks, or null when it breaks none."""
-    obj = _as_object(e)
-    allowed = F.array(*[F.lit(k) for k in ACTIVITY_KEYS])
-    unknown = F.size(F.array_except(F.map_keys(obj), allowed)) > 0
-    bad_eva = ~_eva_ok(F.try_element_at(obj, F.lit("eva")))
-    bad_field = F.exists(F.map_values(F.map_filter(obj, lambda k, v: k != "eva")), _is_container)
     return (
-        F.when(obj.isNull(), "non_object_element")
-        .when(unknown, "unknown_key")
-        .when(bad_eva, "bad_eva")
-        .when(bad_field, "bad_field")
+        F.when(e["record"].isNull(), "non_object_element")
+        .when(e["unknown"], "unknown_key")
+        .when(F.array_contains(e["misfits"], "eva"), "bad_eva")
+        .when(F.size(e["misfits"]) > 0, "bad_field")
     )
 
 
-def _elements(body: Column) -> tuple[Column, Column]:
-    v = F.try_parse_json(body)
-    return v, F.try_variant_get(v, "$", "array<variant>")
-
-
-def check_activity_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
+def check_activity_payloads(payloads: DataFrame, body: str = "body", texts: bool = False) -> DataFrame:
     """Add ``elements``, ``accepted_records``, ``verdict`` and ``reason`` to each payload row.
 
     A payload is accepted only when every element passes; the reason of a rejection is
     the first rule, in ``REJECT_REASONS`` order, that any element breaks. A null body or
-    an empty array is ``empty``. ``_elements`` keeps the parsed elements for decoding.
+    an empty array is ``empty``. ``_document`` keeps the parsed body for decoding; with
+    ``texts`` it has the JSON text of every element, not only of those that break a rule.
     """
-    b = F.col(body)
-    v, elems = _elements(b)
-    reasons = F.transform(elems, element_reason)
-    first_rule = F.lit(None).cast("string")
-    for r in reversed(REJECT_REASONS[2:]):
-        first_rule = F.when(F.array_contains(reasons, F.lit(r)), F.lit(r)).otherwise(first_rule)
-    n = F.size(elems)
-    reason = (
-        F.when(b.isNull(), F.lit(None))
-        .when(v.isNull(), "invalid_json")
-        .when(elems.isNull(), "not_array")
-        .otherwise(first_rule)
-    )
-    verdict = (
-        F.when(b.isNull() | (n == 0), "empty").when(reason.isNotNull(), "rejected").otherwise("accepted")
-    )
-    out = payloads.withColumn("_elements", elems)
-    out = out.withColumn("elements", F.when(elems.isNotNull(), n).cast("int"))
-    out = out.withColumn("reason", F.when(b.isNotNull() & (F.coalesce(n, F.lit(-1)) != 0), reason))
-    out = out.withColumn("verdict", verdict)
-    return out.withColumn(
+    out = payloads.withColumn("_document", json_document(F.col(body), ACTIVITY_SCHEMA, texts))
+    doc = F.col("_document")
+    reasons = F.transform(doc["elements"], element_reason)
+    first_rule = F.coalesce(*[F.when(F.array_contains(reasons, r), r) for r in REJECT_REASONS[2:]])
+    reason = F.when(~doc["whole"], "invalid_json").when(doc["kind"] != "array", "not_array").otherwise(first_rule)
+    valid = doc["whole"] & (doc["kind"] == "array")
+    out = out.withColumn("elements", F.when(valid, F.size(doc["elements"])).cast("int")).withColumn("reason", reason)
+    verdict = F.when(doc.isNull() | (F.col("elements") == 0), "empty").when(F.col("reason").isNotNull(), "rejected").otherwise("accepted")
+    return out.withColumn("verdict", verdict).withColumn(
         "accepted_records", F.when(F.col("verdict") == "accepted", F.col("elements")).otherwise(0).cast("int")
     )
 
 
-def _text_field(x: Column) -> Column:
-    kind = F.schema_of_variant(x)
-    return (
-        F.when(x.isNull() | F.is_variant_null(x), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.try_variant_get(x, "$", "string"))
-        .otherwise(F.to_json(x))
-    )
-
-
-def _eva_value(x: Column) -> Column:
-    kind = F.schema_of_variant(x)
-    return (
-        F.when(x.isNull() | F.is_variant_null(x), F.lit(None).cast("int"))
-        .when(kind == "STRING", F.try_variant_get(x, "$", "string").try_cast("int"))
-        .otherwise(F.try_variant_get(x, "$", "int"))
-    )
-
-
 def decode_activity_payloads(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of each accepted payload: ``keep`` columns, position, the seven fields.
 
@@ -126,66 +58,35 @@ def decode_activity_payloads(checked: DataFrame, keep: list[str] | None = None)
     an activity number given as text is read as that number.
     """
     keep = keep or ["payload_id"]
-    rows = checked.where(F.col("verdict") == "accepted").select(
-        *keep, F.posexplode("_elements").alias("position", "_e")
-    )
-    obj = _as_object(F.col("_e"))
-    fields = [_eva_value(F.try_element_at(obj, F.lit("eva"))).alias("eva")]
-    fields += [_text_field(F.try_element_at(obj, F.lit(k))).alias(k) for k in ACTIVITY_KEYS[1:]]
-    return rows.select(*keep, F.col("position").cast("int").alias("position"), *fields)
+    rows = checked.where(F.col("verdict") == "accepted").select(*keep, F.posexplode("_document.elements").alias("position", "_e"))
+    return rows.select(*keep, F.col("position").cast("int").alias("position"), *typed_fields(F.col("_e.record"), ACTIVITY_SCHEMA))
 
 
 def bad_activity_elements(checked: DataFrame) -> DataFrame:
     """One row per element that breaks a rule: payload_id, position, reason, element JSON text."""
-    rows = checked.where(F.col("_elements").isNotNull()).select(
-        "payload_id", F.posexplode("_elements").alias("position", "_e")
-    )
-    rows = rows.withColumn("reason", element_reason(F.col("_e")))
-    return rows.where(F.col("reason").isNotNull()).select(
-        "payload_id",
-        F.col("position").cast("int").alias("position"),
-        "reason",
-        F.to_json("_e").alias("element"),
-    )
-
+    rows = checked.where(F.col("elements").isNotNull()).select("payload_id", F.posexplode("_document.elements").alias("position", "_e"))
+    rows = rows.withColumn("reason", element_reason(F.col("_e"))).where(F.col("reason").isNotNull())
+    return rows.select("payload_id", F.col("position").cast("int").alias("position"), "reason", F.col("_e.text").alias("element"))
 
-_BOM = "\ufeff"  # byte-order mark
 
+_BOM = "﻿"  # byte-order mark
 
-def _strip_bom(body: Column) -> Column:
-    return F.regexp_replace(body, f"\\A{_BOM}", "")
 
-
-def classify_site_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
+def classify_site_payloads(payloads: DataFrame, body: str = "body", texts: bool = False) -> DataFrame:
     """Add ``outcome`` (missing, empty, collapsed, parsed) and ``nr_rows`` to each payload row.
 
     A body that is not valid JSON, or whose array holds a non-object element, collapses to
     one all-null row, as Spark's tolerant JSON reader does with a damaged document.
-    A lone object counts as a one-element array.
+    A lone object counts as a one-element array; a leading byte-order mark is ignored.
+    ``_document`` keeps the parsed body.
     """
-    b = _strip_bom(F.col(body))
-    v = F.try_parse_json(b)
-    elems = F.try_variant_get(v, "$", "array<variant>")
-    is_object = _as_object(v).isNotNull()
-    n = F.size(elems)
-    has_non_object = F.exists(elems, lambda e: _as_object(e).isNull())
-    outcome = (
-        F.when(F.col(body).isNull(), "missing")
-        .when(v.isNull(), "collapsed")
-        .when(is_object, "parsed")
-        .when(elems.isNull(), "collapsed")
-        .when(n == 0, "empty")
-        .when(has_non_object, "collapsed")
-        .otherwise("parsed")
-    )
-    out = payloads.withColumn("outcome", outcome)
-    nr = (
-        F.when(F.col("outcome").isin("missing", "empty"), 0)
-        .when(F.col("outcome") == "collapsed", 1)
-        .when(is_object, 1)
-        .otherwise(n)
-    )
-    return out.withColumn("nr_rows", nr.cast("int")).withColumn("_array_text", F.when(is_object, F.concat(F.lit("["), b, F.lit("]"))).otherwise(b))
+    text = F.regexp_replace(F.col(body), f"\\A{_BOM}", "")
+    out = payloads.withColumn("_document", json_document(text, SITE_SCHEMA, texts))
+    doc = F.col("_document")
+    damaged = ~doc["whole"] | (doc["kind"] == "other") | F.exists(doc["elements"], lambda e: e["record"].isNull())
+    outcome = F.when(doc.isNull(), "missing").when(damaged, "collapsed").when(F.size(doc["elements"]) == 0, "empty").otherwise("parsed")
+    rows = F.when(F.col("outcome") == "parsed", F.size("_document.elements")).when(F.col("outcome") == "collapsed", 1).otherwise(0)
+    return out.withColumn("outcome", outcome).withColumn("nr_rows", rows.cast("int"))
 
 
 def parse_site_payloads(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -193,19 +94,15 @@ def parse_site_payloads(classified: DataFrame, keep: list[str] | None = None) ->
 
     Parsing uses the stored schema, never an inferred one: keys match case-sensitively,
     unknown keys are ignored, a value that does not fit its field is null, numbers and
-    booleans in text fields keep their JSON text, and timestamps are read as UTC.
+    booleans in text fields keep their JSON text, and timestamps are ISO texts, read as UTC.
     """
     keep = keep or ["payload_id"]
-    parsed = F.from_json(F.col("_array_text"), T.ArrayType(SITE_SCHEMA), {"timeZone": "UTC"})
-    null_row = F.array(F.lit(None).cast(SITE_SCHEMA))
-    rows = (
-        F.when(F.col("outcome") == "parsed", parsed)
-        .when(F.col("outcome") == "collapsed", null_row)
-    )
-    exploded = classified.where(F.col("outcome").isin("parsed", "collapsed")).select(
-        *keep, F.posexplode(rows).alias("position", "_site")
+    records = F.when(F.col("outcome") == "parsed", F.transform("_document.elements", lambda e: e["record"]))
+    none = F.array(F.lit(None).cast(f"struct<{', '.join(f'{f.name}: {f.dataType.simpleString()}' for f in SITE_SCHEMA)}>".replace("timestamp", "string")))
+    rows = classified.where(F.col("outcome").isin("parsed", "collapsed")).select(
+        *keep, F.posexplode(F.when(F.col("outcome") == "collapsed", none).otherwise(records)).alias("position", "_site")
     )
-    sites = exploded.select(*keep, F.col("position").cast("int").alias("position"), "_site.*")
+    sites = rows.select(*keep, F.col("position").cast("int").alias("position"), *typed_fields(F.col("_site"), SITE_SCHEMA))
     return flatten_sites(sites, keep=keep + ["position"])
 
 
@@ -213,31 +110,22 @@ def site_field_counts(classified: DataFrame, keep: list[str] | None = None) -> D
     """Per parsed payload and stored site field: values given and values lost under the stored schema.
 
     A value is given when its key is present (matched case-sensitively) with a non-null
-    JSON value; it is lost when the same element read under the stored schema holds null
-    in that field, such as a timestamp that is not a date or text where an object belongs.
-    Each element's JSON is paired with its stored row inside the payload's own row, so
-    the count needs no shuffle before its combinable aggregation. Collapsed payloads,
-    which lose everything, are left to the parse report.
+    JSON value; it is lost when it does not fit its field, such as a timestamp that is not a
+    date or text where an object belongs. The count needs no shuffle before its combinable
+    aggregation. Collapsed payloads, which lose everything, are left to the parse report.
     """
     keep = keep or ["payload_id"]
-    text = F.col("_array_text")
-    given_elements = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
-    stored = F.from_json(text, T.ArrayType(SITE_SCHEMA), {"timeZone": "UTC"})
+    times = {f.name for f in SITE_SCHEMA if f.dataType.simpleString() == "timestamp"}
 
-    def flags(element: Column, row: Column) -> Column:
-        obj = _as_object(element)
+    def flags(e: Column) -> Column:
         per_field = []
         for name in SITE_FIELDS:
-            value = F.try_element_at(obj, F.lit(name))
-            given = value.isNotNull() & ~F.is_variant_null(value)
-            per_field.append(
-                F.struct(F.lit(name).alias("field"), given.alias("given"), (given & row[name].isNull()).alias("lost"))
-            )
+            value, misfit = e["record"][name], F.array_contains(e["misfits"], name)
+            lost = misfit | value.isNotNull() & utc_timestamp(value).isNull() if name in times else misfit
+            per_field.append(F.struct(F.lit(name).alias("field"), (value.isNotNull() | misfit).alias("given"), lost.alias("lost")))
         return F.array(*per_field)
 
-    pairs = classified.where(F.col("outcome") == "parsed").select(
-        *keep, F.inline(F.flatten(F.zip_with(given_elements, stored, flags)))
-    )
+    pairs = classified.where(F.col("outcome") == "parsed").select(*keep, F.inline(F.flatten(F.transform("_document.elements", flags))))
     return pairs.groupBy(*keep, "field").agg(
         F.sum(F.col("given").cast("long")).alias("values_given"),
         F.sum(F.col("lost").cast("long")).alias("values_nulled"),
