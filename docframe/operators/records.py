@@ -1,11 +1,11 @@
-"""Record-level helpers: picking one row per key and running maxima in a global order."""
+"""Record-level helpers: picking one row per key, row numbers and running maxima in a global order."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docframe.session import stored
+from docframe.session import Workspace, stored
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column], extra: dict | None = None) -> DataFrame:
@@ -22,6 +22,20 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column], extra: di
     return out.select(*keys, "_best._row.*", *(extra or {}).keys())
 
 
+def numbered(df: DataFrame, order: list[Column], kept: Workspace, name: str = "position") -> DataFrame:
+    """``df`` with ``name``, each row's place in a global order, from 1.
+
+    The rows are sorted over all tasks and written once to ``kept``; a row's place is its place in
+    its task's part and the number of rows in the parts before, of which there is one count each.
+    """
+    marked = kept.store(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33).alias("_part")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = marked.groupBy(part).agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    out = marked.withColumn("_part", part).join(F.broadcast(counts), "_part")
+    return out.withColumn(name, F.col("_before") + F.col("_at").bitwiseAND(2**33 - 1) + 1).drop("_part", "_before", "_at")
+
+
 def prefix_max(df: DataFrame, order_col: str, value: Column, name: str, slices: int) -> DataFrame:
     """Add ``name``: the greatest ``value`` over all rows earlier in ``order_col`` order.
 

@@ -170,13 +170,12 @@ def crew_duration_stats_zero(spark: SparkSession, data_dir: str, results: Collec
 def crew_stats_replace_results(spark: SparkSession, data_dir: str, results: Collection | None = None) -> DataFrame:
     """Make the per-member statistics the whole content of ``results``, safely across reruns.
 
-    The new rows are staged first; the target is replaced only after staging succeeded, so
-    a failing run keeps the earlier contents, and a second run leaves one copy.
+    The new rows are written beside the results and swapped in by renames, so a failing run
+    keeps the earlier contents, and a second run leaves one copy.
     """
-    base = run_dir(spark, "crew_stats_replace")
-    target = results or Collection(f"{base}/results")
+    target = results or Collection(f"{run_dir(spark, 'crew_stats_replace')}/results")
     stats = crew_stats(bound_records(spark, data_dir), "zero")
-    target.replace_via(stats, Collection(f"{base}/staged"), keep_when_empty=False)
+    target.replace(stats)
     return target.read(spark, CREW_STATS_SCHEMA).orderBy(F.desc("nr_iss_evas"), F.asc("crew"))
 
 

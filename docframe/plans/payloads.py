@@ -8,6 +8,7 @@ touched once the accepted records are staged.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,7 +18,7 @@ from docframe.functions import record_digest
 from docframe.operators import first_per_key, flatten_sites
 from docframe.plans.common import activity_collection, bound_records, records, sites
 from docframe.schemas import ACTIVITY_FIELDS, ACTIVITY_SCHEMA, FLAT_SITE_COLUMNS, bind
-from docframe.session import read_table, run_dir
+from docframe.session import Workspace, read_table, run_dir
 from docframe.sources import (
     Collection,
     classify_site_payloads,
@@ -29,6 +30,8 @@ from docframe.sources import (
 )
 from docframe.sources.payloads import bad_activity_elements
 
+_LOG = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------- activity payloads
 
 
@@ -88,11 +91,13 @@ def import_payloads(checked: DataFrame, target: Collection, staging: Collection)
 def import_activities(spark: SparkSession, data_dir: str, target: Collection | None = None) -> DataFrame:
     """Append every record of each fully valid payload to the activity collection.
 
-    Returns the imported records with their payload id and 0-based position.
+    Returns the imported records with their payload id and 0-based position; what was
+    imported and refused is logged (``import_payloads`` returns it).
     """
     base = run_dir(spark, "import")
     checked = check_activity_payloads(activity_payloads(spark, data_dir))
-    staged, _ = import_payloads(checked, target or Collection(f"{base}/collection"), Collection(f"{base}/staged"))
+    staged, report = import_payloads(checked, target or Collection(f"{base}/collection"), Collection(f"{base}/staged"))
+    _LOG.info("%d activity records imported, %d payloads rejected", report.records, report.rejected_payloads)
     return staged
 
 
@@ -102,17 +107,14 @@ def import_activities_replace(
     """Replace the collection's contents with the accepted records, keeping them when none is accepted.
 
     ``current`` is the collection as it stands and ``target`` where the replaced
-    collection is written (the same collection in place by default).
+    collection is written (the same collection in place by default). The accepted records
+    are written beside the target and swapped in by renames, so a failure leaves it as it was.
     """
-    base = run_dir(spark, "import_replace")
     current = current or activity_collection(data_dir)
-    target = target or Collection(f"{base}/collection")
+    target = target or Collection(f"{run_dir(spark, 'import_replace')}/collection")
     checked = check_activity_payloads(activity_payloads(spark, data_dir))
-    staged, n, _ = stage_accepted_records(checked, Collection(f"{base}/staged"))
-    if n == 0:
-        return bind(current.read(spark), ACTIVITY_SCHEMA)
-    target.overwrite(staged.select(*ACTIVITY_FIELDS))
-    return bind(target.read(spark), ACTIVITY_SCHEMA)
+    report = target.replace(decode_activity_payloads(checked).select(*ACTIVITY_FIELDS), keep_when_empty=True)
+    return bind((target if report.written else current).read(spark), ACTIVITY_SCHEMA)
 
 
 def accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +176,6 @@ def activities_upsert_by_eva(spark: SparkSession, data_dir: str, target: Collect
     position); its result is written once in the job's folder, and both the merge and
     the numbers that replace stored rows read it from there.
     """
-    base = run_dir(spark, "upsert_eva")
     incoming = accepted_records(spark, data_dir)
     unnumbered = F.col("eva").isNull()
     grouped = incoming.select(
@@ -183,51 +184,44 @@ def activities_upsert_by_eva(spark: SparkSession, data_dir: str, target: Collect
         F.when(unnumbered, F.col("position")).alias("_q"),
         "*",
     )
-    chosen = first_per_key(
-        grouped, ["_n", "_p", "_q"], [F.col("fetched_at"), F.col("payload_id"), F.col("position")]
-    )
-    chosen.drop("_n", "_p", "_q").write.parquet(f"{base}/incoming")
-    chosen = spark.read.parquet(f"{base}/incoming")
-    replaced = chosen.where(F.col("eva").isNotNull()).select("eva")
-    kept = records(spark, data_dir).join(replaced, "eva", "left_anti")
-    cols = ["source", "_id", "payload_id", "position", *ACTIVITY_FIELDS]
-    stored = kept.select(
-        F.lit("collection").alias("source"),
-        "_id",
-        F.lit(None).cast("long").alias("payload_id"),
-        F.lit(None).cast("int").alias("position"),
-        *ACTIVITY_FIELDS,
-    )
-    def from_payload(df: DataFrame) -> DataFrame:
-        return df.select(F.lit("payload").alias("source"), F.lit(None).cast("string").alias("_id"), "payload_id", "position", *ACTIVITY_FIELDS)
-
-    merged = stored.unionByName(from_payload(chosen))
-    out = target or Collection(f"{base}/collection")
-    out.replace_via(merged.select(*cols), Collection(f"{base}/staged"), keep_when_empty=False)
+    newest = [F.col("fetched_at"), F.col("payload_id"), F.col("position")]
+    missing = F.lit(None)
+    out = target or Collection(f"{run_dir(spark, 'upsert_eva')}/collection")
+    with Workspace(spark, "upsert_eva") as kept:
+        chosen = kept.store(first_per_key(grouped, ["_n", "_p", "_q"], newest).drop("_n", "_p", "_q"), "incoming")
+        replaced = chosen.where(F.col("eva").isNotNull()).select("eva")
+        stored = records(spark, data_dir).join(replaced, "eva", "left_anti").select(
+            F.lit("collection").alias("source"), "_id", missing.cast("long").alias("payload_id"), missing.cast("int").alias("position"), *ACTIVITY_FIELDS
+        )
+        fresh = chosen.select(F.lit("payload").alias("source"), missing.cast("string").alias("_id"), "payload_id", "position", *ACTIVITY_FIELDS)
+        out.replace(stored.unionByName(fresh))
     return out.read(spark)
 
 
 def crew_stats_after_import(
-    spark: SparkSession, data_dir: str, appended: Collection | None = None, results: Collection | None = None
+    spark: SparkSession, data_dir: str, collection: Collection | None = None, results: Collection | None = None
 ) -> DataFrame:
     """Import accepted payloads, then compute per-member station statistics over the combined collection.
 
-    The stored collection is read in place and the accepted records go to ``appended``;
-    the statistics read both, so the combined collection is never copied.
+    The accepted records are appended to ``collection``, which is then read as a whole, so each
+    record counts once. Without one, the stored collection is left as it is: the records go to a
+    new collection, and the statistics read both.
     """
     from docframe.plans.activities import crew_stats
 
     base = run_dir(spark, "stats_after_import")
-    appended = appended or Collection(f"{base}/appended")
-    checked = check_activity_payloads(activity_payloads(spark, data_dir))
-    _, report = import_payloads(checked, appended, Collection(f"{base}/staged"))
-    combined = bind(activity_collection(data_dir).read(spark), ACTIVITY_SCHEMA)
-    if report.written:
-        combined = combined.unionByName(bind(appended.read(spark), ACTIVITY_SCHEMA))
-    stats = crew_stats(combined, "zero")
-    target = results or Collection(f"{base}/results")
-    target.append(stats)
-    return target.read(spark)
+    target = collection or Collection(f"{base}/appended")
+    with Workspace(spark, "import") as kept:
+        checked = check_activity_payloads(activity_payloads(spark, data_dir))
+        _, report = import_payloads(checked, target, Collection(kept.path("staged")))
+    parts = [target] if collection else [activity_collection(data_dir), *[target] * report.written]
+    combined = bind(parts[0].read(spark), ACTIVITY_SCHEMA)
+    for part in parts[1:]:
+        combined = combined.unionByName(bind(part.read(spark), ACTIVITY_SCHEMA))
+    out = results or Collection(f"{base}/results")
+    out.append(crew_stats(combined, "zero"))
+    return out.read(spark)
+
 
 def import_restartable(
     spark: SparkSession, payloads: DataFrame, collection: str, chunks: int = 4, max_chunks: int | None = None
@@ -347,7 +341,8 @@ def ingest_site_rows(payloads: DataFrame, target: Collection, keep: list[str] |
 def site_payload_ingest(spark: SparkSession, data_dir: str, target: Collection | None = None) -> DataFrame:
     """Read every site payload under the stored schema, tolerating damage, and write flattened rows."""
     target = target or Collection(run_dir(spark, "site_ingest"))
-    ingest_site_rows(site_payloads(spark, data_dir), target)
+    rows, collapsed = ingest_site_rows(site_payloads(spark, data_dir), target)
+    _LOG.info("%d site rows written, %d payloads collapsed to an all-null row", rows, collapsed)
     return target.read(spark)
 
 
@@ -356,11 +351,8 @@ def sites_upsert_by_facility(spark: SparkSession, data_dir: str, target: Collect
 
     On equal ``last_update`` a payload row beats a table row, then a later fetch, a greater
     payload id and position. Rows without a facility are left out: they have no identity
-    to merge on.
+    to merge on. How many there are is logged.
     """
-    base = run_dir(spark, "upsert_sites")
-    fresh = Collection(f"{base}/ingested")
-    ingest_site_rows(site_payloads(spark, data_dir), fresh, keep=["payload_id", "fetched_at"])
     table = flatten_sites(sites(spark, data_dir)).select(
         F.lit("table").alias("source"),
         F.lit(0).alias("_rank_source"),
@@ -369,16 +361,20 @@ def sites_upsert_by_facility(spark: SparkSession, data_dir: str, target: Collect
         F.lit(None).cast("int").alias("position"),
         *FLAT_SITE_COLUMNS,
     )
-    payload_rows = fresh.read(spark).select(
-        F.lit("payload").alias("source"), F.lit(1).alias("_rank_source"), "fetched_at", "payload_id", "position",
-        *FLAT_SITE_COLUMNS,
-    )
-    candidates = table.unionByName(payload_rows)
     order = [F.col(c) for c in ["last_update", "_rank_source", "fetched_at", "payload_id", "position"]]
-    best = first_per_key(candidates.where(F.col("facility").isNotNull()), ["facility"], order)
-    merged = best.select("source", *FLAT_SITE_COLUMNS)
-    out = target or Collection(f"{base}/sites")
-    out.replace_via(merged, Collection(f"{base}/staged"), keep_when_empty=False)
+    out = target or Collection(f"{run_dir(spark, 'upsert_sites')}/sites")
+    with Workspace(spark, "upsert_sites") as kept:
+        fresh = Collection(kept.path("ingested"))
+        ingest_site_rows(site_payloads(spark, data_dir), fresh, keep=["payload_id", "fetched_at"])
+        payload_rows = fresh.read(spark).select(
+            F.lit("payload").alias("source"), F.lit(1).alias("_rank_source"), "fetched_at", "payload_id", "position", *FLAT_SITE_COLUMNS
+        )
+        seen = Observation()
+        candidates = table.unionByName(payload_rows).observe(seen, F.count_if(F.col("facility").isNull()).alias("left_out"))
+        best = first_per_key(candidates.where(F.col("facility").isNotNull()), ["facility"], order)
+        out.replace(best.select("source", *FLAT_SITE_COLUMNS))
+    if left_out := seen.get.get("left_out"):
+        _LOG.warning("%d site rows without a facility were left out of the merge", left_out)
     return out.read(spark)
 
 
@@ -435,33 +431,3 @@ SELECT coalesce(r.endpoint_id, e.endpoint_id) AS endpoint_id, r.dataset, r.url,
   coalesce(payloads, 0) AS payloads, coalesce(redeliveries, 0) AS redeliveries, coalesce(null_bodies, 0) AS null_bodies,
   coalesce(body_bytes, 0) AS body_bytes, first_fetched, last_fetched
 FROM endpoints r FULL OUTER JOIN e ON r.endpoint_id = e.endpoint_id"""
-
-
-def sites_report(spark: SparkSession, data_dir: str, year: int = 2013, k: int = 100) -> DataFrame:
-    """The whole site program: ingest payloads once, flatten once, write the four site reports.
-
-    The flattened rows are written as a table and the four reports read that table, so
-    parsing happens once. Returns one row per report with the number of rows it holds.
-    """
-    base = run_dir(spark, "sites_report")
-    prepared = Collection(f"{base}/sites")
-    ingest_site_rows(site_payloads(spark, data_dir), prepared)
-    flat = prepared.read(spark)
-    active = flat.where(F.col("status") == "Active")
-    since = F.make_timestamp(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    reports = {
-        "sites_per_center": flat.groupBy("center").agg(F.count(F.lit(1)).alias("nr_sites")),
-        "active_sites_with_link": active.where(F.col("url_link").isNotNull()),
-        "recent_active_sites": active.where(F.col("last_update") >= since)
-        .orderBy(F.desc("last_update"), F.asc_nulls_first("facility"))
-        .limit(k),
-        "center_contacts": active.select("center", "contact", "phone", "zipcode").distinct(),
-    }
-    counts = []
-    for name, df in reports.items():
-        Collection(f"{base}/{name}").overwrite(df.drop("payload_id", "position"))
-        counts.append(Collection(f"{base}/{name}").read(spark).agg(F.count(F.lit(1)).alias("nr_rows")).select(F.lit(name).alias("report"), "nr_rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out

@@ -44,6 +44,35 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class Workspace:
+    """The tables that one job keeps while it runs; they are deleted when the job is done.
+
+    Used as a context: ``with Workspace(spark, "report") as kept``. Results that outlive the job go
+    elsewhere, written before the context ends. Only the folder made here is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.base = spark, run_dir(spark, label)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.base)
+        path.getFileSystem(conf).delete(path, True)
+
+    def path(self, name: str) -> str:
+        """Where a table of the job goes."""
+        return f"{self.base}/{name}"
+
+    def store(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        """Write ``df`` once and return it read back."""
+        name = name or uuid.uuid4().hex[:12]
+        df.write.parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
+
 class Rounds:
     """Tables written by the rounds of one iterative job, below the shared folder.
 

@@ -1,7 +1,7 @@
 """Reading and writing record collections and fetched JSON payloads."""
 
 from docframe.sources.collections import Collection, WriteReport
-from docframe.sources.json_files import read_flat_site_documents, read_site_documents, write_site_documents
+from docframe.sources.json_files import read_flat_site_documents, read_site_documents, read_site_files, write_site_documents
 from docframe.sources.payloads import (
     ACTIVITY_KEYS,
     classify_site_payloads,
@@ -22,6 +22,7 @@ __all__ = [
     "parse_site_payloads",
     "read_flat_site_documents",
     "read_site_documents",
+    "read_site_files",
     "site_field_counts",
     "site_field_damage",
     "write_site_documents",

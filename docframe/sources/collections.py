@@ -7,19 +7,23 @@ document store through its Spark connector (for MongoDB, ``format="mongodb"`` wi
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docframe.sources.files import exists, publish, remove
+
 
 @dataclass(frozen=True)
 class WriteReport:
-    """What a write did: rows written and whether the target changed."""
+    """What a write did: rows written, whether the target changed, and where replaced contents are kept."""
 
     rows: int
     written: bool
+    earlier: str | None = None
 
 
 @dataclass(frozen=True)
@@ -34,19 +38,37 @@ class Collection:
         r = spark.read.format(self.format).options(**self.options)
         return r.schema(schema) if schema is not None else r
 
+    def _set_aside(self) -> str:
+        """Where the contents wait while ``replace`` puts new ones in their place."""
+        folder, _, name = self.path.rstrip("/").rpartition("/")
+        return f"{folder}/_{name}.being-replaced"
+
+    def _beside(self, kind: str) -> str:
+        folder, _, name = self.path.rstrip("/").rpartition("/")
+        return f"{folder}/_{name}.{kind}-{uuid.uuid4().hex[:12]}"
+
+    def recover(self, spark: SparkSession) -> None:
+        """Finish or undo a replacement that was stopped at its renames; every write does this first.
+
+        One process at a time may write to a collection.
+        """
+        if self.path and exists(spark, self._set_aside()):
+            publish(spark, self._set_aside(), self._beside("replaced") if exists(spark, self.path) else self.path)
+
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        """Read the whole collection, under ``schema`` when given (never inferred for JSON)."""
+        """Read the whole collection, under ``schema`` when given (never inferred for JSON).
+
+        While a replacement is at its renames, these are the old contents.
+        """
         r = self._reader(spark, schema)
-        return r.load(self.path) if self.path else r.load()
+        if self.path is None:
+            return r.load()
+        replaced = not exists(spark, self.path) and exists(spark, self._set_aside())
+        return r.load(self._set_aside() if replaced else self.path)
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the collection has been written at least once."""
-        if self.path is None:
-            return True
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+        return self.path is None or exists(spark, self.path) or exists(spark, self._set_aside())
 
     def _write(self, df: DataFrame, mode: str) -> int:
         obs = Observation()
@@ -57,24 +79,44 @@ class Collection:
 
     def append(self, df: DataFrame) -> WriteReport:
         """Append rows without de-duplication; the row count comes from the same pass."""
+        self.recover(df.sparkSession)
         rows = self._write(df, "append")
         return WriteReport(rows, rows > 0)
 
     def overwrite(self, df: DataFrame) -> WriteReport:
-        """Replace the contents. ``df`` must not be read from this collection."""
+        """Write over the contents, which a failure can lose. ``df`` must not be read from this collection."""
         rows = self._write(df, "overwrite")
         return WriteReport(rows, True)
 
-    def replace_via(self, df: DataFrame, staging: "Collection", keep_when_empty: bool = True) -> WriteReport:
-        """Replace the contents safely: stage ``df`` first, then copy the staged rows in.
+    def replace(self, df: DataFrame, keep_when_empty: bool = False) -> WriteReport:
+        """Make the rows of ``df`` the whole contents; ``df`` may be read from this collection.
 
-        Any failure while computing ``df`` happens during staging and leaves the target
-        as it was. With ``keep_when_empty`` an empty result does not touch the target.
-        The final copy is a plain overwrite and is not atomic.
+        The rows are written once, beside the collection. Then two renames swap them in: the
+        old contents go aside, the new ones take their name. A failure at any step leaves
+        the old contents in place or puts them back, and after a stop between the renames they are
+        still what is read (``recover`` tidies up). With ``keep_when_empty`` an empty result changes nothing.
+        The old contents stay beside the collection under the name in ``WriteReport.earlier``, for the
+        caller to remove. Renames are atomic on HDFS and local disks. A collection without a path
+        is overwritten through its connector, which decides how safe that is.
         """
-        spark = df.sparkSession
-        staged_rows = staging._write(df, "overwrite")
-        if staged_rows == 0 and keep_when_empty:
-            return WriteReport(0, False)
-        self._write(staging.read(spark, df.schema), "overwrite")
-        return WriteReport(staged_rows, True)
+        if self.path is None:
+            return WriteReport(self._write(df, "overwrite"), True)
+        spark, fresh = df.sparkSession, replace(self, path=self._beside("new"))
+        try:
+            rows = fresh._write(df, "errorifexists")
+            if rows == 0 and keep_when_empty:
+                return WriteReport(0, False)
+            self.recover(spark)
+            earlier = self._beside("replaced") if exists(spark, self.path) else None
+            if earlier:
+                publish(spark, self.path, self._set_aside())
+            try:
+                publish(spark, fresh.path, self.path)
+            except Exception:
+                self.recover(spark)
+                raise
+            if earlier:
+                publish(spark, self._set_aside(), earlier)
+            return WriteReport(rows, True, earlier)
+        finally:
+            remove(spark, fresh.path)

@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, if it is there."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Move a fully written folder to its final name in one rename.
 

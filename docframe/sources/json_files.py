@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docframe.operators.sites import flatten_sites
-from docframe.schemas import SITE_SCHEMA
+from docframe.schemas import FLAT_SITE_COLUMNS, SITE_SCHEMA
+from docframe.sources.payloads import classify_site_payloads, parse_site_payloads
 
 
 def read_site_documents(
@@ -30,6 +32,16 @@ def read_site_documents(
     return reader.json(paths)
 
 
+def read_site_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Flattened site rows of JSON files with one document each, in folders of any depth.
+
+    Files are read as fetched payloads are: strictly as to syntax, and number by number as written.
+    A damaged file gives one all-null row.
+    """
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(paths).withColumnRenamed("value", "body")
+    return parse_site_payloads(classify_site_payloads(files.withColumn("payload_id", F.lit(0)))).select(*FLAT_SITE_COLUMNS)
+
+
 def write_site_documents(df: DataFrame, path: str) -> None:
     """Write site rows as JSON Lines under ``path``, timestamps as ISO text in UTC, nulls left out."""
     df.write.mode("overwrite").option("timeZone", "UTC").option(

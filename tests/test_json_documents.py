@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 
 import pytest
 from hypothesis import given, settings
@@ -102,5 +101,7 @@ def test_documents_are_whole_unless_cut(value, indent, cut):
     assert whole and kind == ("array" if isinstance(value, list) else "object" if isinstance(value, dict) else "other")
     if isinstance(value, list):
         assert [json.loads(text[start - 1 : end - 1]) for _, start, end in found] == value
-        _, whole, kept = scan_document(text[: min(cut, len(text) - 1)])
-        assert not whole and [v for v, _, _ in kept] == [v for v, _, _ in found[: len(kept)]] or any(isinstance(v, float) and math.isnan(v) for v in value)
+        cut = min(cut, len(text) - 1)
+        _, whole, kept = scan_document(text[:cut])
+        objects = [(v, end) for v, _, end in found if isinstance(v, dict) and end <= cut + 1]
+        assert not whole and [v for v, _, _ in kept if isinstance(v, dict)] == [v for v, _ in objects]

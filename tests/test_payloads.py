@@ -11,6 +11,7 @@ import pytest
 
 from docframe.plans import activities as A
 from docframe.plans import payloads as P
+from docframe.plans import reports as R
 from docframe.schemas import ACTIVITY_FIELDS
 from docframe.sources import Collection
 from tests.conftest import write_table
@@ -138,8 +139,8 @@ def test_site_payload_ingest(spark, data_dir):
     assert (first.center, first.latitude, first.last_update) == ("A", "1.5", dt.datetime(2014, 3, 1))
     assert (ingested[(2, 0)].center, ingested[(2, 0)].last_update, ingested[(2, 1)].status) == ("5", None, "true")
     assert ingested[(3, 0)].center is None and ingested[(4, 0)].facility is None
-    counts = {r.report: r.nr_rows for r in P.sites_report(spark, data_dir).collect()}
-    assert counts["sites_per_center"] == 4
+    report = R.sites_report(spark, data_dir).where("report = 'sites_per_center'").orderBy("position").collect()
+    assert [(r.position, r.center, r.nr_sites) for r in report] == [(1, None, 3), (2, "5", 1), (3, "A", 1), (4, "B", 1)]
 
 
 def test_endpoint_fetch_reads_file_urls(spark, data_dir, tmp_path):
