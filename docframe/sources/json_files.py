@@ -38,7 +38,7 @@ def read_site_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Files are read as fetched payloads are: strictly as to syntax, and number by number as written.
     A damaged file gives one all-null row.
     """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(paths).withColumnRenamed("value", "body")
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).withColumnRenamed("value", "body")
     return parse_site_payloads(classify_site_payloads(files.withColumn("payload_id", F.lit(0)))).select(*FLAT_SITE_COLUMNS)
 
 

@@ -97,7 +97,7 @@ def test_reports_from_files_equal_those_from_payloads(spark, data_dir, tmp_path)
     for pid, body in SITE_BODIES.items():
         if body is not None:
             (folder / str(pid)).mkdir(parents=True)
-            (folder / str(pid) / "document.json").write_text(body, encoding="utf-8")
+            (folder / str(pid) / "document.json").write_text(body.replace(", ", ",\n"), encoding="utf-8")
     before = set(os.listdir(shared_dir(spark).removeprefix("file:")))
     from_files, from_payloads = (Counter(map(tuple, df.collect())) for df in (R.site_files_report(spark, str(folder)), R.sites_report(spark, data_dir)))
     assert from_files == from_payloads and left_over(spark, before) == {"site_reports"}
