@@ -1,7 +1,7 @@
 """DataFrame-to-DataFrame building blocks shared by the jobs in ``docframe.plans``."""
 
 from docframe.operators.members import explode_members, member_stats, with_member_list
-from docframe.operators.records import first_per_key, numbered, prefix_max
+from docframe.operators.records import first_per_key, numbered, prefix_max, running_sums
 from docframe.operators.sites import flatten_sites
 
 __all__ = [
@@ -11,5 +11,6 @@ __all__ = [
     "member_stats",
     "numbered",
     "prefix_max",
+    "running_sums",
     "with_member_list",
 ]

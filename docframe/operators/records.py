@@ -36,6 +36,29 @@ def numbered(df: DataFrame, order: list[Column], kept: Workspace, name: str = "p
     return out.withColumn(name, F.col("_before") + F.col("_at").bitwiseAND(2**33 - 1) + 1).drop("_part", "_before", "_at")
 
 
+def running_sums(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, str], kept: Workspace, slices: int | None = None) -> DataFrame:
+    """``df`` with running sums per key, in an order in which a key's rows are told apart.
+
+    ``sums`` maps new columns to the numeric columns they add up, each row's own value included. Rows are
+    dealt by ranges of key and order and written once to ``kept``, so a key with most of the rows is
+    shared among many tasks. Each slice sums up its own rows; what the slices before hold of a key is
+    added. Only keys that cross from slice to slice need that, at most one for each slice. Null keys are a key.
+    """
+    width = slices or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = kept.store(df.repartitionByRange(width, *keys, *order).withColumn("_slice", F.spark_partition_id()))
+    within = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_slice", *keys).agg(*[F.sum(c).alias(f"_{n}") for n, c in sums.items()], F.lit(True).alias("_some"))
+    carried = parts.select(F.col("_slice").alias("_s"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.max("_some").over(before).alias("_crosses"), *[F.sum(f"_{n}").over(before).alias(f"_{n}") for n in sums])
+    carried = carried.where("_crosses")
+    same = F.col("_slice") == F.col("_s")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    summed = ranged.select("*", *[F.sum(c).over(within).alias(n) for n, c in sums.items()])
+    joined = summed.join(F.broadcast(carried), same, "left")
+    return joined.select(*df.columns, *[(F.col(n) + F.coalesce(f"_{n}", F.lit(0))).alias(n) for n in sums])
+
+
 def prefix_max(df: DataFrame, order_col: str, value: Column, name: str, slices: int) -> DataFrame:
     """Add ``name``: the greatest ``value`` over all rows earlier in ``order_col`` order.
 
