@@ -2,20 +2,20 @@
 
 Both tokenizers take each whole text. Where a token of each ends at the same byte and the next token
 of each starts with a blank, the text is cut: such verified anchors split documents into short
-windows of token ids. Windows repeat, so what a window's tokens have in common is worked out once for
-each pair of id tuples and remembered.
+windows of token ids. Windows repeat, so what a window's tokens have in common is worked out once in
+a batch for each pair of id tuples.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,6 @@ from docframe.llm.byte_pairs import BytePairs, read_merges
 from docframe.session import read_table, stored
 
 _BLANK = "▁"
-#: Windows that one task remembers before it starts afresh; bounds memory only.
-_REMEMBERED = 400_000
 
 
 class ByteLevel:
@@ -103,17 +101,19 @@ class TokenAligner:
         spaced = [np.array([t[:1] == b" " for t in s.tokens]) for s in self.sides]
         # Every id as text with what can follow it: another token of its group, the other side, the next group.
         written = pa.array([f"{i}{mark}" for i in range(max(map(len, widths))) for mark in ",|;"])
-        memo: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
-        def align_windows(ids: list[np.ndarray], closes: list[np.ndarray], cuts: list[np.ndarray], some: np.ndarray) -> list[tuple[str, bytes]]:
-            """For some windows their groups as text and the numbers of their linked pairs.
+        def spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+            """The places of several ranges, one range after another."""
+            return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+        def align_windows(ids: list[np.ndarray], closes: list[np.ndarray], cuts: list[np.ndarray], some: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+            """For some windows the text of their groups, how many links each has, and the numbers of the linked pairs.
 
             ``closes`` tells which tokens end where one of the other side ends, ``cuts`` where windows end.
             """
             own, closing, group = [], [], []
             for i, close, cut in zip(ids, closes, cuts):
-                first, size = np.append(0, cut[:-1])[some], np.diff(cut, prepend=0)[some]
-                at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                at = spread(np.append(0, cut[:-1])[some], np.diff(cut, prepend=0)[some])
                 own.append(i[at])
                 closing.append(close[at])
                 group.append(np.cumsum(closing[-1]) - closing[-1])
@@ -123,12 +123,11 @@ class TokenAligner:
             order[np.arange(len(own[0])) + before[1][group[0]]] = 3 * own[0] + closing[0]
             order[np.arange(len(own[1])) + before[0][group[1] + 1]] = 3 * own[1] + 2 * closing[1]
             text = written.take(pa.array(order))
-            starts = np.frombuffer(text.buffers()[1], np.int32)
-            text = text.buffers()[2].to_pybytes().decode()
-            links = np.searchsorted(self.pairs, (own[0][closing[0]].astype(np.int64) << 32) + own[1][closing[1]]).astype(np.int32).tobytes()
-            ends = np.append(0, np.cumsum(np.add.reduceat(closes[0], np.append(0, cuts[0][:-1]), dtype=np.int64)[some]))
-            at = starts[before[0][ends] + before[1][ends]].tolist()
-            return [(text[x : y - 1], links[4 * i : 4 * j]) for x, y, i, j in zip(at, at[1:], ends.tolist(), ends[1:].tolist())]
+            links = np.searchsorted(self.pairs, (own[0][closing[0]].astype(np.int64) << 32) + own[1][closing[1]]).astype(np.int32)
+            counts = np.add.reduceat(closes[0], np.append(0, cuts[0][:-1]), dtype=np.int64)[some]
+            ends = np.append(0, np.cumsum(counts))
+            starts = np.frombuffer(text.buffers()[1], np.int32)[before[0][ends] + before[1][ends]]
+            return pa.StringArray.from_buffers(len(some), pa.py_buffer(starts), text.buffers()[2]), counts, links
 
         def unchanged(texts: list[str], ids: list[np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
             """Whether both tokenizers' bytes for a text are a blank and the text."""
@@ -153,21 +152,26 @@ class TokenAligner:
                 mark[end] = 1 + before
             closes = [mark[end] > 0 for end, mark in zip(ends, reversed(reached))]
             cuts = [np.flatnonzero(before & (mark[end] == 2)) + 1 for end, before, mark in zip(ends, opens, reversed(reached))]
-            sides = []
-            for i, cut in zip(ids, cuts):
-                raw, at = i.astype(np.int32).tobytes(), (4 * cut).tolist()
-                sides.append([raw[x:y] for x, y in zip([0, *at], at)])
-            keys = list(zip(*sides))
-            if new := {key: w for w, key in enumerate(keys) if key not in memo}:
-                memo.update(zip(new, align_windows(ids, closes, cuts, np.array(list(new.values())))))
-            parts = [memo[key] for key in keys]
-            if len(memo) > _REMEMBERED:
-                memo.clear()
-            bounds = np.concatenate([[0], np.searchsorted(cuts[0], np.cumsum(counts[0]), "right")]).tolist()
-            groups = [";".join([p[0] for p in parts[x:y]]) for x, y in zip(bounds, bounds[1:])]
-            linked = np.concatenate([[0], np.cumsum([len(p[1]) // 4 for p in parts], dtype=np.int64)])[bounds]
-            links = pa.array(np.frombuffer(b"".join([p[1] for p in parts]), np.int32))
-            return *counts, np.diff(linked), groups, pa.ListArray.from_arrays(pa.array(linked, pa.int32()), links)
+            if not len(cuts[0]):
+                return *counts, counts[0], [""] * len(whole), [[]] * len(whole)
+            # Each window as the bytes of its id tuples, those of the second side negative; equal ones are aligned once.
+            tuples, sizes = np.empty(sum(map(len, ids)), np.int32), [np.diff(cut, prepend=0) for cut in cuts]
+            tuples[np.arange(len(ids[0])) + np.repeat(cuts[1] - sizes[1], sizes[0])] = ids[0]
+            tuples[np.arange(len(ids[1])) + np.repeat(cuts[0], sizes[1])] = ~ids[1]
+            ends = np.append(0, 4 * (cuts[0] + cuts[1])).astype(np.int32)
+            window = pa.Array.from_buffers(pa.binary(), len(cuts[0]), [None, pa.py_buffer(ends), pa.py_buffer(tuples)]).dictionary_encode().indices.to_numpy()
+            known = np.empty(window.max() + 1, np.int64)
+            known[window[::-1]] = np.arange(len(window))[::-1]
+            texts, linked, links = align_windows(ids, closes, cuts, known)
+
+            bounds = np.append(0, np.searchsorted(cuts[0], np.cumsum(counts[0]), "right"))
+            joined = texts.take(pa.array(window))
+            starts = np.frombuffer(joined.buffers()[1], np.int32)[bounds]
+            groups = pc.ascii_rtrim(pa.StringArray.from_buffers(len(whole), pa.py_buffer(starts), joined.buffers()[2]), ";")
+            found = linked[window]
+            last = np.append(0, np.cumsum(found))[bounds]
+            links = links[spread((np.cumsum(linked) - linked)[window], found)]
+            return *counts, np.diff(last), groups, pa.ListArray.from_arrays(pa.array(last, pa.int32()), pa.array(links))
 
         return align
 
