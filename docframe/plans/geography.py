@@ -15,7 +15,7 @@ from docframe.sources import Collection
 
 EARTH_RADIUS_KM = 6371.0
 #: Levels of the grid at which facilities are counted; cells of the last are about three metres wide.
-LEVELS = range(0, 24, 2)
+LEVELS = range(24)
 _AXES = ("x", "y", "z")
 
 
@@ -44,7 +44,9 @@ def nearest_on_sphere(points: DataFrame, name: str, latitude: str, longitude: st
     at_levels = at_levels.select("*", *[_cell(F.col("level"), a) for a in _AXES])
     crowded = at_levels.groupBy(*cells).agg(F.count_distinct("name").alias("_n")).where(F.col("_n") > k).drop("_n")
     finest = at_levels.join(crowded, cells, "left_semi").groupBy("name", *_AXES).agg(F.max("level").alias("level"))
-    asked = placed.join(finest, ["name", *_AXES], "left").withColumn("level", F.greatest(F.coalesce("level", F.lit(0)) - 1, F.lit(0)))
+    # The diagonal of the finest crowded cell, with room for rounding; without one, all points are within reach.
+    reach = F.coalesce(3.4642 / F.pow(F.lit(2.0), F.col("level")), F.lit(4.0))
+    asked = placed.join(finest, ["name", *_AXES], "left").withColumn("reach", reach).withColumn("level", F.greatest(F.coalesce("level", F.lit(0)) - 1, F.lit(0)))
     asked = asked.select("*", *[_cell(F.col("level"), a) for a in _AXES])
     for a in _AXES:
         asked = asked.withColumn(f"c{a}", F.explode(F.array(*[F.col(f"c{a}") + step for step in (-1, 0, 1)])))
@@ -58,7 +60,7 @@ def nearest_on_sphere(points: DataFrame, name: str, latitude: str, longitude: st
     def length(sign: int) -> Column:
         return F.sqrt(reduce(lambda s, a: s + F.pow(F.col(a) + sign * F.col(f"o{a}"), 2), _AXES, F.lit(0.0)))
 
-    met = asked.join(others, cells).where(F.col("name") != F.col("neighbour"))
+    met = asked.join(others, cells).where((length(-1) <= F.col("reach")) & (F.col("name") != F.col("neighbour")))
     pairs = met.groupBy("name", "neighbour").agg(F.min(2 * EARTH_RADIUS_KM * F.atan2(length(-1), length(1))).alias("distance_km"))
     order = Window.partitionBy("name").orderBy("distance_km", "neighbour")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("name", "rank", "neighbour", "distance_km")
