@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docframe.functions.text import is_decimal_text
 from docframe.operators import flatten_sites
-from docframe.plans.common import sites
+from docframe.plans.common import shuffle_width, sites
 from docframe.session import Workspace, run_dir
 from docframe.sources import Collection
 
@@ -19,49 +19,61 @@ LEVELS = range(24)
 _AXES = ("x", "y", "z")
 
 
-def _cell(level: Column, axis: str) -> Column:
-    return F.floor((F.col(axis) + 1) / 2 * F.pow(F.lit(2.0), level)).alias(f"c{axis}")
+def _cell(level: Column, place: Column) -> Column:
+    """The number of the cell, along one axis, that holds a coordinate between -1 and 1."""
+    return F.floor((place + 1) / 2 * F.pow(F.lit(2.0), level))
+
+
+def _length(differences: list[Column]) -> Column:
+    return F.sqrt(reduce(lambda total, d: total + d * d, differences, F.lit(0.0)))
 
 
 def nearest_on_sphere(points: DataFrame, name: str, latitude: str, longitude: str, k: int, kept: Workspace) -> DataFrame:
     """For each name its ``k`` closest others and their distance: ``name``, ``rank``, ``neighbour``, ``distance_km``.
 
     A name may have several points; the closest pair counts. Points become places on the unit sphere, in
-    cubic cells of a grid with many levels. The finest cell around a point that holds more than ``k``
-    names tells how far away the ``k``-th neighbour can be at most, and the cells next to it, one level up,
-    hold all points as near as that. So every point meets its surroundings only, in one join, however
-    dense or lonely they are, and neither poles nor the date line matter. Of names at the very same
-    point only ``k + 1`` are candidates: the others are no nearer to anything.
+    cubic cells of a grid with many levels, so neither poles nor the date line matter. The finest cell
+    around a point that holds more than ``k`` names gives ``k`` others, and the farthest of them says how
+    far the search must reach. The point then meets the cells that this ball touches, at the level
+    where cells are about as wide as the ball's radius. Of names at the very same point only ``k + 1`` are
+    candidates: the others are no nearer to anything. A lonely point beside a dense town meets the part of
+    the town within its reach.
     """
+    tasks = shuffle_width(points.sparkSession)
     lat, lon = F.radians(latitude), F.radians(longitude)
     placed = points.select(
         F.col(name).alias("name"), (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")
     )
     placed = kept.store(placed.distinct())
     cells = ["level", *[f"c{a}" for a in _AXES]]
-
     at_levels = placed.withColumn("level", F.explode(F.array(*map(F.lit, LEVELS))))
-    at_levels = at_levels.select("*", *[_cell(F.col("level"), a) for a in _AXES])
-    crowded = at_levels.groupBy(*cells).agg(F.count_distinct("name").alias("_n")).where(F.col("_n") > k).drop("_n")
-    finest = at_levels.join(crowded, cells, "left_semi").groupBy("name", *_AXES).agg(F.max("level").alias("level"))
-    # The diagonal of the finest crowded cell, with room for rounding; without one, all points are within reach.
-    reach = F.coalesce(3.4642 / F.pow(F.lit(2.0), F.col("level")), F.lit(4.0))
-    asked = placed.join(finest, ["name", *_AXES], "left").withColumn("reach", reach).withColumn("level", F.greatest(F.coalesce("level", F.lit(0)) - 1, F.lit(0)))
-    asked = asked.select("*", *[_cell(F.col("level"), a) for a in _AXES])
+    at_levels = at_levels.select("*", *[_cell(F.col("level"), F.col(a)).alias(f"c{a}") for a in _AXES])
+
+    first = Window.partitionBy(*cells).orderBy("name")
+    some = at_levels.groupBy(*cells, "name").agg(F.min(F.struct(*_AXES)).alias("at"))
+    some = some.withColumn("_nth", F.row_number().over(first)).where(F.col("_nth") <= k + 1)
+    crowded = kept.store(some.groupBy(*cells).agg(F.collect_list(F.struct("name", "at")).alias("some")).where(F.size("some") > k))
+    finest = at_levels.join(crowded.select(*cells), cells, "left_semi").groupBy("name", *_AXES).agg(F.max("level").alias("level"))
+    finest = finest.select("*", *[_cell(F.col("level"), F.col(a)).alias(f"c{a}") for a in _AXES]).join(crowded, cells)
+    away = F.transform(F.filter("some", lambda o: o["name"] != F.col("name")), lambda o: _length([F.col(a) - o["at"][a] for a in _AXES]))
+    reached = finest.select("name", *_AXES, F.array_max(F.slice(F.array_sort(away), 1, k)).alias("reach"))
+    # Without a crowded cell all points are within reach; the small addition leaves room for rounding.
+    reach = F.coalesce(F.col("reach"), F.lit(2.0)) + 1e-12
+    asked = placed.join(reached, ["name", *_AXES], "left").withColumn("reach", reach)
+    asked = asked.withColumn("level", F.least(F.greatest(F.floor(1 - F.log2("reach")), F.lit(0)), F.lit(LEVELS[-1])).cast("int"))
     for a in _AXES:
-        asked = asked.withColumn(f"c{a}", F.explode(F.array(*[F.col(f"c{a}") + step for step in (-1, 0, 1)])))
+        low, high = (_cell(F.col("level"), F.col(a) + sign * F.col("reach")) for sign in (-1, 1))
+        asked = asked.withColumn(f"c{a}", F.explode(F.sequence(low, high)))
 
     copies = Window.partitionBy(*_AXES).orderBy("name")
     others = placed.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1).drop("_copy")
-    searched = sorted({max(level - 1, 0) for level in LEVELS})
-    others = others.withColumn("level", F.explode(F.array(*map(F.lit, searched))))
-    others = others.select(F.col("name").alias("neighbour"), *[F.col(a).alias(f"o{a}") for a in _AXES], "level", *[_cell(F.col("level"), a) for a in _AXES])
-
-    def length(sign: int) -> Column:
-        return F.sqrt(reduce(lambda s, a: s + F.pow(F.col(a) + sign * F.col(f"o{a}"), 2), _AXES, F.lit(0.0)))
+    others = others.withColumn("level", F.explode(F.array(*map(F.lit, LEVELS))))
+    others = others.select(F.col("name").alias("neighbour"), *[F.col(a).alias(f"o{a}") for a in _AXES], "level", *[_cell(F.col("level"), F.col(a)).alias(f"c{a}") for a in _AXES])
 
-    met = asked.join(others, cells).where((length(-1) <= F.col("reach")) & (F.col("name") != F.col("neighbour")))
-    pairs = met.groupBy("name", "neighbour").agg(F.min(2 * EARTH_RADIUS_KM * F.atan2(length(-1), length(1))).alias("distance_km"))
+    # Few bytes meet in many pairs here, so the number of tasks is set and not left to the size of the rows.
+    apart, across = (_length([F.col(a) + sign * F.col(f"o{a}") for a in _AXES]) for sign in (-1, 1))
+    met = asked.repartition(tasks, *cells).join(others, cells).where((apart <= F.col("reach")) & (F.col("name") != F.col("neighbour")))
+    pairs = met.groupBy("name", "neighbour").agg(F.min(2 * EARTH_RADIUS_KM * F.atan2(apart, across)).alias("distance_km"))
     order = Window.partitionBy("name").orderBy("distance_km", "neighbour")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("name", "rank", "neighbour", "distance_km")
 
