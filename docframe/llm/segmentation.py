@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ class PieceLattice:
     """The vocabulary of a model, and segmentations of texts drawn from it.
 
     A merge-based vocabulary has ranks instead of probabilities; a piece of rank r is taken as
-    likely as 1 / (r + 10), to the power ``sharpness``.
+    likely as 1 / (r + 10), to the power ``sharpness``. A piece without a rank counts as rank 0.
     """
 
     def __init__(self, model: bytes, sharpness: float = 2.0):
@@ -70,6 +71,10 @@ class PieceLattice:
         ranks = np.array([max(0.0, -sp.get_score(i)) if sp.get_score(i) > -1e8 else 0.0 for i in ids])
         self.weights = -sharpness * np.log(ranks + 10)[order]
         self.byte_weight = -sharpness * np.log(len(ids) + 10)
+        #: Where hashes with the same first bits begin, and how many have the same at most.
+        prefix = (self.hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+        alike = np.bincount(prefix, minlength=1 << _FILTER_BITS)
+        self.near, self.alike = (np.cumsum(alike) - alike).astype(np.int32), int(alike.max())
         #: Which hashes pieces, and all beginnings of pieces, have.
         self.filter = np.zeros((2, 1 << _FILTER_BITS), bool)
         self.filter[0, hashes >> np.uint64(64 - _FILTER_BITS)] = True
@@ -101,40 +106,64 @@ class PieceLattice:
         _, example, self.kind = np.unique(mix((sums[end] - sums[begin]) * down[begin]) + (end - begin).astype(np.uint64), return_index=True, return_inverse=True)
         self.begin, self.word_doc = begin, np.searchsorted(self.doc_start, begin, "right") - 1
 
+        # Places with equally many letters to the end of their word lie side by side, those of long words
+        # first: the places k letters on are then a slice as well, and no step has to look them up.
         size = (end - begin)[example]
-        self.start = np.concatenate([[0], np.cumsum(size + 1)])
-        inside = np.arange(self.start[-1]) - np.repeat(self.start[:-1], size + 1)
-        self.rest = np.repeat(size, size + 1) - inside
-        source = np.minimum(np.repeat(begin[example], size + 1) + inside, max(len(letters) - 1, 0))
-        n = len(source)
-        self.piece = np.full((n, self.longest), -1, np.int32)
-        weight = np.full((n, self.longest), -np.inf, np.float32)
-        open_ = np.arange(n)
+        order = np.argsort(-size, kind="stable")
+        rank = np.empty(len(size), np.int64)
+        rank[order] = np.arange(len(size))
+        deepest = int(size.max(initial=0))
+        reach = len(size) - np.cumsum(np.bincount(size, minlength=deepest + 1)) + np.bincount(size, minlength=deepest + 1)
+        self.row = np.concatenate([[0], np.cumsum(reach)])
+        n = int(self.row[-1])
+        self.rest = np.repeat(np.arange(deepest + 1), reach)
+        self.start = self.row[size] + rank
+        self.size = size
+        last = end[example][order]
+        source = np.minimum(last[np.arange(n) - self.row[self.rest]] - self.rest, max(len(letters) - 1, 0))
+        edges, open_ = [], np.arange(reach[0] if n else 0, n)
         for k in range(1, self.longest + 1):
-            open_ = open_[self.rest[open_] >= k]
+            open_ = open_[np.searchsorted(open_, self.row[min(k, deepest + 1)]) :]
             at = source[open_]
             h = (sums[at + k] - sums[at]) * down[at]
-            short = h >> np.uint64(64 - _FILTER_BITS)
+            short = (h >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
             maybe, more = self.filter[0, short], self.filter[1, short]
-            at, h, open_ = open_[maybe], h[maybe], open_[more]
-            place = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
+            at, h, place = open_[maybe], h[maybe], self.near[short[maybe]]
+            open_ = open_[more]
+            for _ in range(self.alike - 1):
+                place = place + (self.hashes[np.minimum(place, len(self.hashes) - 1)] < h)
+            place = np.minimum(place, len(self.hashes) - 1)
             known = self.hashes[place] == h
-            self.piece[at[known], k - 1], weight[at[known], k - 1] = self.ids[place[known]], self.weights[place[known]]
+            edges.append((at[known], place[known]))
+        width = max([k for k, (at, _) in enumerate(edges, 1) if len(at)], default=1)
+        self.piece = np.full((n, width), -1, np.int32)
+        weight = np.full((width, n), -np.inf, np.float32)
+        for k, (at, place) in enumerate(edges[:width]):
+            self.piece[at, k], weight[k, at] = self.ids[place], self.weights[place]
         spelled = np.flatnonzero((self.rest > 0) & (self.piece[:, 0] < 0))
-        weight[spelled, 0] = self.byte_weight * _utf8_size(letters[source[spelled]])
-
-        total, order = np.zeros(n, np.float32), np.argsort(self.rest, kind="stable")
-        edges = np.searchsorted(self.rest[order], np.arange(self.rest.max(initial=0) + 2))
-        for d in range(1, len(edges) - 1):
-            at, k = order[edges[d] : edges[d + 1]], min(d, self.longest)
-            if len(at):
-                ways = weight[at, :k] + total[at[:, None] + np.arange(1, k + 1)]
-                top = ways.max(1)
-                total[at] = top + np.log(np.exp(ways - top[:, None]).sum(1))
-                weight[at, :k] = ways - total[at][:, None]
-        self.logp = weight
-        self.sums = np.cumsum(np.exp(weight), 1)
-        self.sums /= np.maximum(self.sums[:, -1:], 1e-30)
+        weight[0, spelled] = self.byte_weight * _utf8_size(letters[source[spelled]])
+
+        total, share_ = np.zeros(n, np.float32), np.ones((width, n), np.float32)
+        for d in range(1, deepest + 1):
+            a, b, k = self.row[d], self.row[d + 1], min(d, width)
+            ways, upto = weight[:k, a:b], share_[:k, a:b]
+            for j in range(k):
+                before = self.row[d - j - 1]
+                ways[j] += total[before : before + b - a]
+            top = ways.max(0)
+            np.exp(ways - top, out=upto)
+            for j in range(1, k):
+                upto[j] += upto[j - 1]
+            whole = upto[-1].copy()
+            upto /= whole
+            total[a:b] = top + np.log(whole)
+            ways -= total[a:b]
+        self.logp, self.sums = np.ascontiguousarray(weight.T), np.ascontiguousarray(share_.T)
+
+    def _on(self, slot: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The places so many letters further on in the same words."""
+        rest = self.rest[slot]
+        return slot - self.row[rest] + self.row[rest - letters]
 
     def _uniform(self, doc: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
         """A number in (0, 1) that depends on the text's seed, the place and the draw alone."""
@@ -146,20 +175,22 @@ class PieceLattice:
         found = []
         while len(word):
             doc = self.word_doc[word]
-            place = self.begin[word] + (slot - self.start[self.kind[word]]) - self.doc_start[doc]
+            place = self.begin[word] + self.size[self.kind[word]] - self.rest[slot] - self.doc_start[doc]
             u = np.minimum(self._uniform(doc, place, draw), 1 - 1e-7).astype(np.float32)
-            size = (self.sums[slot] < u[:, None]).sum(1)
+            upto, size = self.sums[slot], np.zeros(len(slot), np.int64)
+            for k in range(upto.shape[1] - 1):
+                size += upto[:, k] < u
             left = -np.expm1(self.logp[slot, size].astype(np.float64))
             if len(some := np.flatnonzero(barred)):
                 p = np.exp(self.logp[slot[some]].astype(np.float64))
-                p[(barred[some, None] >> np.arange(self.longest)) & 1 == 1] = 0
+                p[(barred[some, None] >> np.arange(p.shape[1])) & 1 == 1] = 0
                 sums = np.cumsum(p, 1)
                 size[some] = (sums < (u[some] * sums[:, -1])[:, None]).sum(1)
                 left[some] = sums[:, -1] - p[np.arange(len(some)), size[some]]
             left[left < 1e-6] = 0
             barred = barred | (1 << size)
             found.append(Steps(doc, word, slot, place, size + 1, self.logp[slot, size], left, barred))
-            slot = slot + size + 1
+            slot = self._on(slot, size + 1)
             on = self.rest[slot] > 0
             word, slot, barred = word[on], slot[on], np.zeros(int(on.sum()), np.int64)
         return _joined(found)
@@ -237,14 +268,16 @@ def _joined(parts: list[Steps]) -> Steps:
     return Steps(*(x[order] for x in joined))
 
 
-def sample_segmentations(df: DataFrame, key: str, text: str = "text", count: int = 2, seed: int = 0, model: str | None = None, sharpness: float = 2.0) -> DataFrame:
+def sample_segmentations(df: DataFrame, key: str, text: str = "text", count: int = 2, seed: int = 0, model: str | None = None, sharpness: float = 2.0, verify: bool = False) -> DataFrame:
     """``df`` with up to ``count`` distinct segmentations of each whole text, drawn at random.
 
     Adds ``piece_ids`` (one list of ids per sample), ``log_probs`` and ``inclusions`` (the chance
     that a sample this likely is among those drawn, given the best one left out; for unbiased
     estimates, weigh by probability over inclusion). Draws depend on ``seed``, ``key`` and the text
     alone, so a repeated task draws the same. Texts with fewer ways have fewer samples; null and
-    empty texts have one without pieces. Existing columns of these names are replaced.
+    empty texts have one without pieces. The sign "▁" in a text counts as a blank.
+    With ``verify`` each segmentation is decoded at once, and ``restored`` lists whether it gives back the
+    whole text. Existing columns of these names are replaced.
     """
     data = Path(model or default_model()).read_bytes()
     shared = share(df.sparkSession, data)
@@ -252,6 +285,7 @@ def sample_segmentations(df: DataFrame, key: str, text: str = "text", count: int
 
     def start():
         lattice = PieceLattice(shared(), sharpness)
+        decoder = PieceTexts(shared()) if verify else None
 
         def chunk(texts: list[str | None], seeds: np.ndarray):
             lattice.load(texts, seeds)
@@ -265,7 +299,11 @@ def sample_segmentations(df: DataFrame, key: str, text: str = "text", count: int
             take = np.arange(ends[-1]) + np.repeat(start_ - ends[:-1], size)
             outer = pa.array(np.concatenate([[0], np.cumsum(real.sum(1))]), pa.int32())
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([i for i, _ in found])[take], pa.int32()))
-            return [pa.ListArray.from_arrays(outer, x) for x in (ids, pa.array(logp[real]), pa.array(inclusion[real]))]
+            made = [ids, pa.array(logp[real]), pa.array(inclusion[real])]
+            if decoder:
+                whole = pa.array([(t or "").replace("▁", " ") for t in texts], pa.string())
+                made.append(pc.equal(decoder.texts(ids), whole.take(pa.array(np.nonzero(real)[0]))))
+            return [pa.ListArray.from_arrays(outer, x) for x in made]
 
         def work(column, seeds):
             texts, seeds, made, begin, room = column.to_pylist(), seeds.to_numpy().view(np.uint64), [], 0, 0
@@ -278,27 +316,68 @@ def sample_segmentations(df: DataFrame, key: str, text: str = "text", count: int
 
         return work
 
-    return with_columns(seeded, [text, "_seed"], "piece_ids array<array<int>>, log_probs array<double>, inclusions array<double>", start).drop("_seed")
+    added = "piece_ids array<array<int>>, log_probs array<double>, inclusions array<double>" + ", restored array<boolean>" * verify
+    return with_columns(seeded, [text, "_seed"], added, start).drop("_seed")
+
+
+class PieceTexts:
+    """Decodes whole columns of id lists: the bytes of all pieces lie in one array and are copied by place."""
+
+    def __init__(self, model: bytes):
+        self.sp = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+        shown = [self._bytes(sp, i) for i in range(sp.get_piece_size())] + [b""]
+        self.size = np.array([len(x) for x in shown])
+        self.at = np.cumsum(self.size) - self.size
+        self.data = np.frombuffer(b"".join(shown), np.uint8)
+        self.blank = np.array([x[:1] == b" " for x in shown])
+
+    @staticmethod
+    def _bytes(sp: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
+        if sp.is_byte(i):
+            return bytes([int(sp.id_to_piece(i)[3:5], 16)])
+        return b"" if sp.is_control(i) else sp.decode([i]).encode() if sp.is_unknown(i) else sp.id_to_piece(i).replace("▁", " ").encode()
+
+    def texts(self, column: pa.ListArray) -> pa.Array:
+        n = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        ids = pc.fill_null(column.flatten(), -1).to_numpy(zero_copy_only=False)
+        first = np.concatenate([[0], np.cumsum(n)])
+        size, at = self.size[ids], self.at[ids]
+        head = first[:-1][n > 0]
+        head = head[self.blank[ids[head]]]
+        size[head] -= 1
+        at[head] += 1
+        ends = np.concatenate([[0], np.cumsum(size)])
+        data = self.data[np.repeat(at - ends[:-1], size) + np.arange(ends[-1])]
+        made = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(ends[first]), pa.py_buffer(data)])
+        try:
+            made = made.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that are no text: the model's own decoder replaces them
+            made = pa.array([self.sp.decode([i for i in x or [] if i is not None]) for x in column.to_pylist()], pa.string())
+        return pc.if_else(column.is_valid(), made, None)
 
 
 def decode_pieces(df: DataFrame, ids: str, text: str = "decoded", model: str | None = None) -> DataFrame:
-    """``df`` with the text that each list of piece ids stands for; null for null."""
+    """``df`` with the text that each list of piece ids stands for; null for null, and null ids stand for nothing."""
     shared = share(df.sparkSession, Path(model or default_model()).read_bytes())
 
     def start():
-        sp = sentencepiece.SentencePieceProcessor(model_proto=shared())
-        return lambda column: ([None if x is None else sp.decode(x) for x in column.to_pylist()],)
+        decoder = PieceTexts(shared())
+        return lambda column: (decoder.texts(column),)
 
     return with_columns(df, [ids], f"`{text}` string", start)
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document: their lengths, checksums, log probabilities and inclusion scores."""
-    drawn = sample_segmentations(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    """Two sampled segmentations of every document: their lengths, checksums, log probabilities and inclusion scores.
+
+    ``restored`` says whether each of them, decoded, gives back the whole text.
+    """
+    drawn = sample_segmentations(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id", verify=True)
     return drawn.select(
         "doc_id",
         F.transform("piece_ids", F.size).alias("n_pieces"),
         F.transform("piece_ids", lambda x: F.xxhash64(x)).alias("checksums"),
         "log_probs",
         "inclusions",
+        F.forall("restored", lambda x: x).alias("restored"),
     )

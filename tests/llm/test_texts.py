@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from docframe.llm.pages import extract_main_text
-from docframe.llm.segmentation import decode_pieces, default_model, sample_segmentations
+from docframe.llm.segmentation import decode_pieces, default_model, document_segmentations, sample_segmentations
 from docframe.llm.sharding import communication_matrix, document_shards, shuffle_into_shards
 from tests.llm.texts import ODD, words
 
@@ -61,6 +61,37 @@ def test_first_samples_follow_their_probabilities(spark):
     assert {known.decode(r["ids"]) for r in found} == {"the"}
 
 
+def test_samples_have_the_probabilities_of_all_ways_listed(spark):
+    """Every way to cut a short text is listed; drawn ways are among them, with their share of the whole weight."""
+    known, text = sentencepiece.SentencePieceProcessor(model_file=default_model()), "▁others"
+    rank = {known.id_to_piece(i): (i, -known.get_score(i) if known.get_score(i) > -1e8 else 0) for i in range(known.get_piece_size()) if not (known.is_byte(i) or known.is_control(i) or known.is_unknown(i))}
+
+    def ways(rest: str):
+        if not rest:
+            yield (), 1.0
+        for k in range(1, len(rest) + 1):
+            if rest[:k] in rank:
+                i, r = rank[rest[:k]]
+                yield from (((i, *more), w / (max(r, 0) + 10) ** 2) for more, w in ways(rest[k:]))
+
+    weight = dict(ways(text))
+    drawn = sample_segmentations(spark.range(50).withColumn("text", F.lit("others")), "id", count=4).collect()
+    for r in drawn:
+        for ids, logp in zip(r["piece_ids"], r["log_probs"]):
+            assert abs(np.exp(logp) / (weight[tuple(ids)] / sum(weight.values())) - 1) < 1e-3
+
+
+def test_decoding_equals_that_of_the_model(spark):
+    known, rng = sentencepiece.SentencePieceProcessor(model_file=default_model()), np.random.default_rng(4)
+    lists = [[int(i) for i in rng.integers(0, known.get_piece_size(), 8)] for _ in range(200)] + [[]]
+    rows = spark.createDataFrame([(x,) for x in lists] + [(None,)], "ids array<int>")
+    assert all(r["decoded"] == (None if r["ids"] is None else known.decode(r["ids"])) for r in decode_pieces(rows, "ids").collect())
+
+
+def test_every_document_is_restored(spark, sf_small):
+    assert document_segmentations(spark, sf_small).where("restored is not true").count() == 0
+
+
 def test_shards_have_exact_sizes_and_gapless_slots(spark):
     df = spark.createDataFrame([(i % 300, "same") for i in range(1003)] + ODD, "doc_id long, text string").withColumn("slot", F.lit("clash"))
     rows = shuffle_into_shards(df, "doc_id", 7, group_rows=100).collect()
