@@ -3,14 +3,15 @@
 No pair of a large group is formed for its own sake. Copies with equal shingle sets are folded
 into one first. In each band bucket every member is compared with one centre, and only where the
 links found leave a bucket in several components are the members outside its largest component
-compared with the others.
+compared with the others. Where these are many, such as documents around one licence text, they only
+meet documents that share one of their rarest shingles, which no link can do without.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docframe.llm.batches import release_memory, with_columns
@@ -22,6 +23,8 @@ from docframe.session import read_table, stored
 BANDS, BAND_ROWS = 40, 5
 #: Bits of an odd sketch, and the largest set that it takes whole.
 SKETCH_BITS, SKETCH_ROOM = 1024, 512
+#: With more members outside its largest component, a bucket's pairs are found by rare shingles.
+CROWD = 50
 _SEEDS = np.random.default_rng(20).integers(0, 1 << 32, (2, BANDS * BAND_ROWS), np.uint64).astype(np.uint32)
 
 
@@ -127,6 +130,60 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = 75, broadcast_ro
     return lined_up.select("id", "a", "run", "partner", "text").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def _alike() -> Column:
+    """Whether the odd sketches and sizes of ``x`` and ``y`` allow for a link."""
+    level = F.greatest("x.level", "y.level")
+    words = range(SKETCH_BITS // 64)
+    own, other = ([F.get(f"{t}.sketch", (level - F.col(f"{t}.level")) * len(words) + i) for i in words] for t in "xy")
+    apart = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(own, other)), F.lit(0))
+    # At similarity 0.75 a seventh of both sizes differs, and odd bits never count more than that.
+    most = (F.col("x.n") + F.col("y.n")) / 7 / F.pow(F.lit(2.0), level)
+    most += F.when(level > 0, 5 * F.sqrt(most)).otherwise(0)
+    return (100 * F.col("x.n") >= 75 * F.col("y.n")) & (100 * F.col("y.n") >= 75 * F.col("x.n")) & (apart <= most)
+
+
+def sharing_rare_shingles(docs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of documents of different labels that may be linked, one of which ``asks``.
+
+    Each set is put in order from its rarest to its most frequent shingle. Sets with three quarters
+    of their union in common share at least 6/7 of the smaller and 3/4 of the larger one. So one of the
+    first seventh of the smaller set is among the first quarter of the larger, and passages
+    that many documents have in common lie beyond both, unless they make up nearly the whole text.
+    """
+
+    def start():
+        def work(column):
+            made = []
+            for p in pieces(column):
+                sets, begin = distinct_shingles(p)
+                made.append(pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(sets.view(np.int64))))
+            return (pa.concat_arrays(made),)
+
+        return work
+
+    # A repeated id with another text is a set of its own.
+    texts = docs.join(crowds.select("id"), "id", "left_semi").withColumn("copy", F.xxhash64("text")).dropDuplicates(["id", "copy"])
+    held = with_columns(texts, ["text"], "shingles array<long>", start).select("id", "copy", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = stored(held, "crowd-shingles")
+    often = held.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    # Shingles of one document come first and meet nothing: it is enough to count them.
+    shared = held.join(often, "shingle")
+    alone = shared.groupBy("id", "copy").agg((F.first("n") - F.count("*")).alias("alone"))
+    place = F.row_number().over(Window.partitionBy("id", "copy").orderBy("often", "shingle"))
+    early = shared.withColumn("place", place).join(alone, ["id", "copy"]).withColumn("place", F.col("place") + F.col("alone"))
+    early = early.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * 3 / 4) + 1)
+    early = early.withColumn("first", F.col("place") <= F.col("n") - F.ceil(F.col("n") * 6 / 7) + 1)
+    early = stored(early.join(crowds, "id").select("id", "label", "asks", "n", "shingle", "first"), "rare-shingles")
+
+    def met(small: DataFrame, large: DataFrame) -> DataFrame:
+        s, g = small.where("first").alias("s"), large.alias("g")
+        fits = (F.col("s.n") <= F.col("g.n")) & (4 * F.col("s.n") >= 3 * F.col("g.n")) & (F.col("s.label") != F.col("g.label"))
+        return s.join(g, (F.col("s.shingle") == F.col("g.shingle")) & fits).select(F.least("s.id", "g.id").alias("a"), F.greatest("s.id", "g.id").alias("b"))
+
+    asking = early.where("asks")
+    return met(asking, early).unionByName(met(early.where("not asks"), asking)).distinct()
+
+
 def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Which documents are near copies of which: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -157,22 +214,24 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     labels = connected_components(nodes, _both_ways(links))
     placed = buckets.select("id", "key").join(labels, "id")
     parts = placed.groupBy("key", "label").agg(F.count("*").alias("rows"))
-    split = parts.groupBy("key").agg(F.max_by("label", F.struct("rows", "label")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_ = placed.join(split, "key").join(ones.select("id", "n", "level", "sketch"), "id")
-    open_ = stored(open_.select("key", "id", "label", "main", "n", "level", "sketch"), "open-buckets")
-    x, y = open_.where("label != main").alias("x"), open_.alias("y")
-    level = F.greatest("x.level", "y.level")
-    words = range(SKETCH_BITS // 64)
-    own, other = ([F.get(f"{t}.sketch", (level - F.col(f"{t}.level")) * len(words) + i) for i in words] for t in "xy")
-    apart = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(own, other)), F.lit(0))
-    # At similarity 0.75 a seventh of both sizes differs, and odd bits never count more than that.
-    most = (F.col("x.n") + F.col("y.n")) / 7 / F.pow(F.lit(2.0), level)
-    most += F.when(level > 0, 5 * F.sqrt(most)).otherwise(0)
+    outside = (F.sum("rows") - F.max("rows")).alias("outside")
+    split = parts.groupBy("key").agg(F.max_by("label", F.struct("rows", "label")).alias("main"), outside).where("outside > 0")
+    open_ = stored(placed.join(split, "key"), "open-buckets")
+    known = ones.select("id", "n", "level", "sketch")
+    few = open_.where(F.col("outside") <= CROWD).join(known, "id")
+    x, y = few.where("label != main").alias("x"), few.alias("y")
     once = (F.col("y.label") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
-    near_size = (100 * F.col("x.n") >= 75 * F.col("y.n")) & (100 * F.col("y.n") >= 75 * F.col("x.n"))
     same = F.col("x.key") == F.col("y.key")
-    rest = x.join(y, same & (F.col("x.label") != F.col("y.label")) & once & near_size & (apart <= most))
-    rest = rest.select(F.col("y.id").alias("a"), F.col("x.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    rest = x.join(y, same & (F.col("x.label") != F.col("y.label")) & once & _alike())
+    rest = rest.select(F.col("y.id").alias("a"), F.col("x.id").alias("b"))
+
+    crowds = open_.where(F.col("outside") > CROWD).groupBy("id", "label").agg(F.max(F.col("label") != F.col("main")).alias("asks"))
+    crowds = stored(crowds, "crowds")
+    if crowds.limit(1).count():
+        met = stored(sharing_rare_shingles(docs, crowds), "rare-pairs")
+        x, y = (known.select(F.col("id").alias(end), F.struct("id", "n", "level", "sketch").alias(t)) for end, t in (("a", "x"), ("b", "y")))
+        rest = rest.unionByName(met.join(x, "a").join(y, "b").where(_alike()).select("a", "b"))
+    rest = rest.distinct().join(stars, ["a", "b"], "left_anti")
     more = stored(confirmed(stored(rest, "other-pairs"), docs), "links")
 
     if more.limit(1).count():
