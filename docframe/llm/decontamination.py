@@ -223,14 +223,15 @@ def remove_contamination(docs: DataFrame, items: DataFrame, text: str = "text",
     Hit passages are cut out of the text, a blank taking their place; texts with more than
     ``max_share`` of their words hit go altogether. Other texts, null ones too, stay as they are.
     """
-    marked = mark_contamination(docs.withColumn("_text", F.col(f"`{text}`")), items, "_text", **options)
+    packed = docs.select(F.struct("*").alias("_row"), F.col(f"`{text}`").alias("_text"))
+    marked = mark_contamination(packed, items, "_text", **options)
 
     edges = F.concat(F.array(F.lit(0).cast("long")), "spans", F.array(F.octet_length("_text").cast("long")))
     part = "substring(cast(_text as binary), cast(_edges[2 * i] + 1 as int), cast(_edges[2 * i + 1] - _edges[2 * i] as int))"
     rest = F.expr(f"array_join(transform(sequence(0, int(size(spans) / 2)), i -> cast({part} as string)), ' ')")
     kept = marked.where(F.col("n_hit") <= max_share * F.col("n_words")).withColumn("_edges", edges)
-    cleaned = kept.withColumn(text, F.when(F.size("spans") > 0, rest).otherwise(F.col("_text")))
-    return cleaned.select([F.col(f"`{c}`") for c in docs.columns])
+    cleaned = F.when(F.size("spans") > 0, rest).otherwise(F.col("_text"))
+    return kept.select([cleaned.alias(c) if c.lower() == text.lower() else F.col(f"_row.`{c}`") for c in docs.columns])
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

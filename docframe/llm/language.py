@@ -18,7 +18,8 @@ _OTHER = re.compile(r"[\W\d_]+")
 
 def letters(text: str) -> bytes:
     """The lower-case words of a text, one blank between them: no digits, marks or layout."""
-    return _OTHER.sub(" ", text.lower()).strip().encode("utf-8", "replace")
+    # Number signs such as fractions count as word characters, but a text of these alone has no letter.
+    return _OTHER.sub(" ", text.lower()).strip().encode("utf-8", "replace") if any(map(str.isalpha, text)) else b""
 
 
 def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = 128, slice_chars: int = 1500) -> dict[str, list[bytes]]:

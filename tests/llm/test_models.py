@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docframe.llm.context_mixing import document_scores, fit_context_mixer, score_texts
-from docframe.llm.language import document_languages, identify_language, language_samples
+from docframe.llm.language import document_languages, identify_language
 from docframe.llm.quality import document_quality, judge_quality
 from docframe.llm.toxicity import document_toxicity, labelled_examples, score_toxicity
 from tests.llm.texts import ODD, words
@@ -110,3 +110,9 @@ def test_spelled_words_have_a_proper_distribution(spark):
     letters = pa.array([chr(c) + " " for c in range(33, 127) if not 65 <= c <= 90], pa.large_string())
     chance = sum((10 ** speller.cost(p, np.zeros((1, 1), int))).sum() for p in pieces(letters))
     assert 0 < chance <= 1
+
+
+def test_texts_without_letters_have_no_language(spark):
+    texts = spark.createDataFrame([("½ ①",), ("² ³",), ("12 :-)",), ("a ½",)], "text string")
+    found = identify_language(texts, {"de": [b"ein text"], "en": [b"a text"]})
+    assert [r["lang_pred"] == "und" for r in found.collect()] == [True, True, True, False]
