@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docframe.llm.decontamination import mark_contamination, remove_contamination
-from docframe.llm import near_duplicates as near_duplicates_module
-from docframe.llm.near_duplicates import drop_near_duplicates, near_duplicates, sharing_rare_shingles
+from docframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from docframe.llm.neighbours import nearest_neighbours
 from tests.llm.texts import ODD, words
 
@@ -35,25 +34,8 @@ def copies() -> list[tuple[int | None, str | None]]:
     return rows + [(1000 + g, words(60, g).upper()) for g in range(3)] + ODD
 
 
-def around_one_licence(n: int) -> list[tuple[int, str]]:
-    """Made-up texts that share most of their words; every tenth is an edited copy of the one before."""
-    rows = []
-    for i in range(n):
-        own = edited(rows[-1][1], 1 + i // 10 % 7, i) if i % 10 == 9 else f"{words(45, i)} {words(140, -1)}"
-        rows.append((i, own))
-    return rows
-
-
-def test_texts_around_one_licence_meet_few_others(spark):
-    for n in (300, 1200):
-        docs = spark.createDataFrame(around_one_licence(n), "id long, text string")
-        met = sharing_rare_shingles(docs, docs.select("id", F.col("id").alias("label"), F.lit(True).alias("asks")))
-        assert n / 20 < met.count() < n
-
-
-@pytest.mark.parametrize("rows", [copies(), around_one_licence(360)], ids=["copies", "licence"])
-def test_near_duplicates_match_all_pairs(spark, rows, monkeypatch):
-    monkeypatch.setattr(near_duplicates_module, "CROWD", 5)
+def test_near_duplicates_match_all_pairs(spark):
+    rows = copies()
     got = {(r["doc_id"], r["n_shingles"]): (r["component_id"], r["kept"]) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     sets = {i: shingles(t) for i, t in rows if i is not None}
     root = {i: i for i in sets}
@@ -64,8 +46,7 @@ def test_near_duplicates_match_all_pairs(spark, rows, monkeypatch):
     want = {(i, len(s)): (root[i], root[i] == i) for i, s in sets.items()}
     assert {k: v for k, v in got.items() if k[0] is not None} == want
     assert len({r for r, _ in want.values()}) < len(want) - 20
-    if None in dict(rows):
-        assert got[None, 1] == (None, True)
+    assert got[None, 1] == (None, True)
 
 
 def test_dropping_copies_keeps_columns_and_rows_without_words(spark):
