@@ -18,7 +18,7 @@ from docframe.functions import record_digest
 from docframe.operators import first_per_key, flatten_sites
 from docframe.plans.common import activity_collection, bound_records, records, sites
 from docframe.schemas import ACTIVITY_FIELDS, ACTIVITY_SCHEMA, FLAT_SITE_COLUMNS, bind
-from docframe.session import Workspace, read_table, run_dir
+from docframe.session import Workspace, read_table, run_dir, spread
 from docframe.sources import (
     Collection,
     classify_site_payloads,
@@ -32,12 +32,21 @@ from docframe.sources.payloads import bad_activity_elements
 
 _LOG = logging.getLogger(__name__)
 
+#: Bytes of bodies that a task parses.
+_BODIES = 8 << 20
+
+
+def one_per_payload(payloads: DataFrame) -> DataFrame:
+    """One row per ``payload_id``, dealt so that a task's bodies stay few however many were fetched."""
+    return spread(payloads, "payload_id", size=F.octet_length("body"), most=_BODIES).dropDuplicates(["payload_id"])
+
+
 # ---------------------------------------------------------------- activity payloads
 
 
 def activity_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched activity payloads, one row per ``payload_id``."""
-    return read_table(spark, data_dir, "eva_payloads").dropDuplicates(["payload_id"])
+    return one_per_payload(read_table(spark, data_dir, "eva_payloads"))
 
 
 def eva_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,16 +238,15 @@ def import_restartable(
     """Validated import that can be stopped at any moment and started again.
 
     The collection is a folder of commit folders. A payload is committed when its
-    records are in the collection; each run imports only accepted payloads that are not
-    yet there. Pending payloads are split into ``chunks`` by payload id; each chunk is
+    records are in the collection; each run parses only payloads that are not yet there, and
+    imports the accepted ones. Pending payloads are split into ``chunks`` by payload id; each chunk is
     written completely to a hidden staging folder and then published with one rename,
     so readers never see part of a payload and a stop loses at most the chunk being
     written. ``max_chunks`` bounds the work of one run. Returns the chunks committed.
     """
     from docframe.sources.files import list_names, publish
 
-    checked = check_activity_payloads(payloads.dropDuplicates(["payload_id"]))
-    pending = checked.where(F.col("verdict") == "accepted")
+    pending = one_per_payload(payloads)
     if any(n.startswith("commit=") for n in list_names(spark, collection)):
         done = spark.read.parquet(collection).select("payload_id").distinct()
         pending = pending.join(done, "payload_id", "left_anti")
@@ -248,7 +256,7 @@ def import_restartable(
     for chunk in range(chunks):
         if max_chunks is not None and committed >= max_chunks:
             break
-        records = decode_activity_payloads(pending.where(F.col("_chunk") == chunk))
+        records = decode_activity_payloads(check_activity_payloads(pending.where(F.col("_chunk") == chunk)))
         staged = f"{collection.rstrip('/')}/_staging/{run}-{chunk}"
         obs = Observation()
         records.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(staged)
@@ -289,7 +297,7 @@ def fetch_endpoint_payloads(spark: SparkSession, data_dir: str, target: Collecti
 
 def site_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched site payloads, one row per ``payload_id``."""
-    return read_table(spark, data_dir, "site_payloads").dropDuplicates(["payload_id"])
+    return one_per_payload(read_table(spark, data_dir, "site_payloads"))
 
 
 def site_payload_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:

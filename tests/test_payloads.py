@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from docframe.plans import activities as A
 from docframe.plans import payloads as P
@@ -300,3 +301,10 @@ def test_monthly_field_damage_sums_the_payloads(spark, sf_small):
         if r.values_nulled:
             monthly[(r.endpoint_id, r.field)] += r.values_nulled
     assert monthly == per_payload and monthly
+
+
+def test_tasks_parse_few_bodies_however_many_were_fetched(spark, monkeypatch):
+    monkeypatch.setattr(P, "_BODIES", 1000)
+    rows = spark.range(0, 500, 1, 1).select((F.col("id") % 400).alias("payload_id"), F.repeat(F.lit("x"), 100).alias("body"))
+    parts = P.one_per_payload(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 400 and max(r["count"] for r in parts) < 40
