@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -91,13 +91,17 @@ def eva_records_dedup_stream(stream: DataFrame, passed: str, progress: str, chec
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The last ``_id`` is noted while the documents are written, so the state is updated once per batch.
+        seen = Observation()
+        batch = batch.observe(seen, F.max("_last").alias("last_id"))
         fresh = batch
         if batch_id > 0 and Collection(progress).exists(spark):
             carried = batch_table(spark, progress, before=batch_id).agg(F.max("last_id")).first()[0]
             if carried is not None:
                 fresh = batch.where(F.col("_doc._id") > F.lit(carried))
         fresh.select("_doc.*").write.mode("overwrite").parquet(_batch_dir(passed, batch_id))
-        batch.agg(F.max("_last").alias("last_id")).write.mode("overwrite").parquet(_batch_dir(progress, batch_id))
+        last = batch.sparkSession.createDataFrame([(seen.get["last_id"],)], "last_id string")
+        last.write.mode("overwrite").parquet(_batch_dir(progress, batch_id))
 
     return _start(firsts, checkpoint, handle, mode="update", once=once)
 

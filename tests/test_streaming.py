@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from docframe import streaming as S
 from docframe.sources import Collection
 
@@ -64,3 +66,18 @@ def test_stats_dedup_and_days_across_restart(spark, tmp_path):
     assert got == {"2020-01-10": 2, "2020-03-01": 1, "2020-02-20": 1}
     progress = S.batch_table(spark, f"{base}/progress").groupBy().sum("discarded_late").first()[0]
     assert progress == 2
+
+
+def test_each_batch_is_deduplicated_once(spark, tmp_path):
+    base, read = str(tmp_path), spark.sparkContext.accumulator(0)
+    os.makedirs(f"{base}/src")
+
+    @F.udf("string")
+    def counted(purpose):
+        read.add(1)
+        return purpose
+
+    _arrive(spark, [(f"{i:024d}", i % 3, "USA", "A", "ISS", "2020-01-10", "1:00", "x") for i in range(9)], base, "a")
+    stream = S.table_stream(spark, f"{base}/src", spark.createDataFrame([], RECORD_SCHEMA).schema)
+    _run(S.eva_records_dedup_stream(stream.withColumn("purpose", counted("purpose")), f"{base}/passed", f"{base}/progress", f"{base}/ck"))
+    assert S.batch_table(spark, f"{base}/passed").count() == 3 and read.value == 9
