@@ -86,3 +86,13 @@ def test_search_scores_equal_plain_python(spark, tables_root, tmp_path, folder,
         assert [r["score"] for r in got] == pytest.approx([s for _, s in want], abs=2e-6)
         assert all(docs[r["_id"]] == r["purpose"] for r in got)
     assert index.read(spark).where(F.col("times") < 1).isEmpty()
+
+
+def test_a_larger_index_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(W, "_WORDS", 100)
+    texts = spark.range(500).select("id", F.lit("valve valve panel").alias("text"))
+    index = Collection(f"{tmp_path}/index")
+    W.write_index(texts, "id", "text", index)
+    rows = index.read(spark)
+    assert rows.where("word is null").select("times", "length").collect() == [(500, 1500)]
+    assert rows.where("word = 'valve' and times = 2").count() == 500 and len(rows.inputFiles()) > 8
