@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from docframe.plans import learning
 from docframe.plans.learning import duration_examples, duration_pipeline
 from docframe.session import spread
 
@@ -31,3 +32,13 @@ def test_rows_are_spread_by_number_and_size(spark):
     assert len(parts) == 20 and max(r["count"] for r in parts) <= 60
     assert spread(rows, "id", size=F.lit(10), most=100).rdd.getNumPartitions() == 100
     assert spread(rows).rdd.getNumPartitions() == 1
+
+
+def test_topics_read_documents_in_more_tasks_when_there_are_more(spark, data_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(learning, "spread", lambda df: seen.append(spread(df, most=20)) or seen[0])
+    rows = [(f"{i:024d}", f"Inspect valve {'panel' if i % 2 else 'hatch'}") for i in range(200)]
+    fields = [f"cast(null as {t}) as {c}" for c, t in [("eva", "int"), *[(c, "string") for c in ("country", "crew", "vehicle", "date", "duration")]]]
+    spark.createDataFrame(rows, "_id string, purpose string").selectExpr("*", *fields).coalesce(1).write.parquet(f"{data_dir}/eva_records.parquet")
+    assert learning.purpose_topic_clusters(spark, data_dir, k=2).count() == 200
+    assert seen[0].rdd.getNumPartitions() == 10
