@@ -44,9 +44,8 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id`` and one sampled segmentation of each text as ``piece_ids``."""
-    drawn = sample_segmentations(docs.select("doc_id", "text"), "doc_id", count=1)
-    return drawn.select("doc_id", F.col("piece_ids")[0].alias("piece_ids"))
+    """``doc_id`` and the sampled segmentations of each text: ``piece_ids``, ``log_probs`` and ``inclusions``."""
+    return sample_segmentations(docs.select("doc_id", "text"), "doc_id").drop("text")
 
 
 STAGES = [

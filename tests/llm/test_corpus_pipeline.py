@@ -12,6 +12,9 @@ def test_all_stages_keep_clean_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     out = corpus_pipeline.run(spark, sf_small)
     assert 0.7 * docs.count() < out.count() < docs.count() and out.where(F.size("piece_ids") == 0).count() == 0
+    # Most texts can be cut in many ways, so they have more than one sample, each with its weight.
+    sizes = out.select(*[F.size(c).alias(c) for c in ("piece_ids", "log_probs", "inclusions")])
+    assert sizes.where("piece_ids > 1").count() > 0.9 * out.count() and sizes.where("piece_ids != log_probs or piece_ids != inclusions").isEmpty()
 
 
 def test_stages_take_odd_and_empty_tables(spark, sf_small):
