@@ -48,11 +48,17 @@ def crew_partner_distance(spark: SparkSession, data_dir: str, source: str = "Mar
 
 
 def crew_partner_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank of members over shared-activity links, with each member's partner count."""
+    """Weighted PageRank of members over shared-activity links, with each member's partner count.
+
+    Members are numbered first, so the many rounds move numbers and not names.
+    """
     shared_dir(spark)
     nodes, links = member_links(records(spark, data_dir))
+    nodes = stored(nodes.select(F.col("id").alias("member"), F.monotonically_increasing_id().alias("id")), "member_nodes")
+    for side in ("src", "dst"):
+        links = links.withColumnRenamed(side, "member").join(nodes.withColumnRenamed("id", side), "member").drop("member")
     links = stored(links, "member_links")
-    ranks = weighted_rank(stored(nodes, "member_nodes"), links, damping)
+    ranks = weighted_rank(nodes.select("id"), links, damping)
     partners = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("partners"))
-    out = ranks.join(partners, "id", "left")
-    return out.select(F.col("id").alias("member"), "rank", F.coalesce("partners", F.lit(0)).cast("long").alias("partners"))
+    out = ranks.join(partners, "id", "left").join(nodes, "id")
+    return out.select("member", "rank", F.coalesce("partners", F.lit(0)).cast("long").alias("partners"))
