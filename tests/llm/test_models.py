@@ -6,10 +6,11 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docframe.llm.context_mixing import document_scores, fit_context_mixer, score_texts
+from docframe.llm.context_mixing import CONTEXTS, SLOT_BITS, document_scores, fit_context_mixer, score_texts
 from docframe.llm.language import document_languages, identify_language, language_samples
 from docframe.llm.quality import document_quality, judge_quality
 from docframe.llm.toxicity import document_toxicity, labelled_examples, score_toxicity
@@ -112,6 +113,23 @@ def test_spelled_words_have_a_proper_distribution(spark):
     assert 0 < chance <= 1
 
 
+def test_mixing_is_learned_from_every_token(spark):
+    """Each bit of each token counts once, in many texts as in few, whatever group a text is in."""
+    from docframe.llm.context_mixing import byte_code, count_words, learn_mixing, letter_counts, text_groups
+
+    rows = [(words(200, k) + " rare" + str(k), lang) for k, lang in enumerate(["en", "fr", None])]
+    many = spark.createDataFrame(rows, "text string, lang string").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(150))))
+    groups = text_groups(many, "lang")
+    counted = count_words(many, "text", "lang", groups)
+    letters = letter_counts(counted)
+    code = byte_code(letters)
+    spelled = [w.lower() + " " for t, _ in rows for w in t.split()]
+    assert letters.sum() == 150 * sum(len(w.encode()) for w in spelled)
+    counts = np.zeros((len(CONTEXTS) << SLOT_BITS, 2), np.float32)
+    mixing = learn_mixing(counted, counted.count(), code, counts, len(groups))
+    assert mixing.seen.sum() == (letters * code.size).sum() > 50_000
+
+
 def test_texts_without_letters_have_no_language(spark):
     texts = spark.createDataFrame([("½ ①",), ("² ³",), ("12 :-)",), ("a ½",)], "text string")
     found = identify_language(texts, {"de": [b"ein text"], "en": [b"a text"]})
