@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from docframe.plans.geography import EARTH_RADIUS_KM, nearest_facilities, nearest_on_sphere
+from docframe.plans.geography import EARTH_RADIUS_KM, nearest_facilities, nearest_on_sphere, reach_on_curve
 from docframe.session import Workspace
 
 
@@ -43,6 +43,19 @@ def test_crowds_lonely_places_poles_and_the_date_line(spark, k):
     compare(rows, all_pairs(points, k))
 
 
+def test_reach_holds_enough_names_and_is_short():
+    """Also for names with many places and for places at either end."""
+    rng = np.random.default_rng(1)
+    names, along = np.concatenate([rng.integers(0, 400, 600), np.full(900, 7), [401, 402]]), np.arange(1502.0) / 1e4
+    places = np.stack([along, along * 0, along * 0], 1)
+    reach = reach_on_curve(names, places, 3)
+    for i in range(0, 1502, 7):
+        nearest = sorted(np.abs(along[names == n] - along[i]).min() for n in set(names) - {names[i]})
+        assert reach[i] >= nearest[2] - 1e-12
+        assert names[i] == 7 or reach[i] == pytest.approx(nearest[2]) or i > 1499
+    assert (reach_on_curve(names[:5] * 0, places[:5], 3) == 2).all()
+
+
 def test_fewer_others_than_asked_for(spark):
     points = [("a", 0.0, 0.0), ("b", 0.0, 180.0), ("a", 1.0, 0.0)]
     with Workspace(spark, "near") as kept:
