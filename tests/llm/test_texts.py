@@ -120,3 +120,13 @@ def test_shards_hold_the_whole_documents(spark, sf_small):
     assert arrived.count() == documents.count() and arrived.exceptAll(documents).isEmpty()
     sums = documents.select("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     assert shards.select("doc_id", "text_crc32").exceptAll(sums).isEmpty()
+
+
+def test_only_inputs_travel_to_the_workers(spark):
+    """A column of a type that workers cannot read stays beside what they add."""
+    from docframe.llm.batches import with_columns
+
+    rows = spark.range(3000).selectExpr("id", "cast(id as string) text", "make_interval(0, 0, 0, int(id)) span").coalesce(1)
+    out = with_columns(rows, ["text", "id"], "size long, TEXT string", lambda: lambda text, n: (n, [t.as_py() + "!" for t in text]))
+    assert out.columns == ["id", "span", "size", "TEXT"]
+    assert out.where("size = id and TEXT = concat(id, '!') and cast(span as string) = cast(make_interval(0, 0, 0, int(id)) as string)").count() == 3000
