@@ -308,3 +308,19 @@ def test_tasks_parse_few_bodies_however_many_were_fetched(spark, monkeypatch):
     rows = spark.range(0, 500, 1, 1).select((F.col("id") % 400).alias("payload_id"), F.repeat(F.lit("x"), 100).alias("body"))
     parts = P.one_per_payload(rows).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in parts) == 400 and max(r["count"] for r in parts) < 40
+
+
+def _rows_in_tasks(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_validation_of_many_payloads_is_dealt_over_many_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(P, "_BODIES", 1000)
+    rows = [(pid, 1, T, BODIES[1 + pid % 4]) for pid in range(300)]
+    write_table(spark, data_dir, "eva_payloads", rows + rows[:50], PAYLOAD_SCHEMA)
+    verdicts = P.eva_payload_validation(spark, data_dir)
+    parts = _rows_in_tasks(verdicts)
+    assert sum(parts) == 300 and max(parts) < 60
+    assert {(r.verdict, r.reason): r["count"] for r in verdicts.groupBy("verdict", "reason").count().collect()} == {
+        ("accepted", None): 150, ("rejected", "unknown_key"): 75, ("rejected", "bad_eva"): 75,
+    }
