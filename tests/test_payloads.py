@@ -324,3 +324,13 @@ def test_validation_of_many_payloads_is_dealt_over_many_tasks(spark, data_dir, m
     assert {(r.verdict, r.reason): r["count"] for r in verdicts.groupBy("verdict", "reason").count().collect()} == {
         ("accepted", None): 150, ("rejected", "unknown_key"): 75, ("rejected", "bad_eva"): 75,
     }
+
+
+def test_overlap_of_many_payloads_is_dealt_over_many_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(P, "_BODIES", 1000)
+    write_table(spark, data_dir, "eva_payloads", [(pid, 1, T, OVERLAP_BODIES[1 + pid % 2]) for pid in range(200)], PAYLOAD_SCHEMA)
+    write_table(spark, data_dir, "eva_records", OVERLAP_STORED, RECORD_SCHEMA)
+    assert max(_rows_in_tasks(P.activity_payloads(spark, data_dir))) < 40
+    cols = ["records", "no_number", "new_numbers", "equal_in_collection", "different_in_collection"]
+    got = P.eva_payload_overlap(spark, data_dir).groupBy(*cols).count().collect()
+    assert {tuple(r)[:5]: r["count"] for r in got} == {(4, 1, 1, 1, 1): 100, (2, 0, 0, 1, 1): 100}
