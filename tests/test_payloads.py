@@ -334,3 +334,11 @@ def test_overlap_of_many_payloads_is_dealt_over_many_tasks(spark, data_dir, monk
     cols = ["records", "no_number", "new_numbers", "equal_in_collection", "different_in_collection"]
     got = P.eva_payload_overlap(spark, data_dir).groupBy(*cols).count().collect()
     assert {tuple(r)[:5]: r["count"] for r in got} == {(4, 1, 1, 1, 1): 100, (2, 0, 0, 1, 1): 100}
+
+
+def test_site_reports_of_many_payloads_are_dealt_over_many_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(P, "_BODIES", 1000)
+    write_table(spark, data_dir, "site_payloads", [(pid, 2, T, SITE_BODIES[1 + pid % 2]) for pid in range(200)], PAYLOAD_SCHEMA)
+    assert max(_rows_in_tasks(P.site_payloads(spark, data_dir))) < 40
+    report = R.sites_report(spark, data_dir).where("report = 'sites_per_center'").orderBy("position").collect()
+    assert [(r.center, r.nr_sites) for r in report] == [(None, 100), ("5", 100), ("A", 100)]
