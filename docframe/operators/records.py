activities_per_day_stream: read each batch once and scan one row per day

Symptom: Every batch of arriving documents was read three times, sorted by _id over all tasks, written as a table and read back twice, only to find the documents later than the watermark.
Evidence: On 1.6 million documents the run read 13,208,682 rows, 4,800,000 of them while staging the table as arriving files, and shuffled 266 MB, 205 of them while staging. In a new test with 27 documents the date of a document was parsed 72 times.
Fix: Only the first document of a day can raise the latest day. The running maximum now takes one row per day; each rise gives the days it closes the _id from which their documents are late, and the documents meet that small table in a broadcast join. The running maximum of a single slice needs no stored table. Results on missing ids, repeated documents, undated documents and empty batches are as before.
Effect: at 1 GB of input CPU 695 -> 500 s, shuffle 2.65 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 4.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 36 -> 50 MB; at 6 GB of input CPU 2372 -> 1554 s, shuffle 15.91 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 37.34 -> 23.97 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 777 -> 522 s, shuffle 2.60 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 3.94 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 36 -> 50 MB.

@@ -66,7 +66,10 @@ def prefix_max(df: DataFrame, order_col: str, value: Column, name: str, slices:
     ordered slices, written once as a table; each slice computes its own running maximum, and the maxima of the
     earlier slices (one row per slice, so the small side is bounded by ``slices``) are
     joined in. No step sees more than one slice, unlike a window without a partition.
+    A small table needs no more than one slice, and is not written.
     """
+    if slices == 1:
+        return df.withColumn(name, F.max(value).over(Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)))
     ranged = df.repartitionByRange(slices, F.col(order_col)).withColumn("_slice", F.spark_partition_id())
     # The slice of a row depends on where the range shuffle put it; store the assignment
     # once so that the running maxima and the per-slice maxima see the same slices.

@@ -113,41 +113,56 @@ def activities_per_day_stream(
 
     A document's watermark is the latest activity day among documents with a smaller
     ``_id``, minus ``allowance_days``. Batches must arrive in ``_id`` order; the latest
-    day and ``_id`` of earlier batches are carried in the ``progress`` table, and within
-    a batch a distributed prefix scan over ``_id`` ranges supplies the rest. Per-batch
-    day counts go to ``counts``; ``progress`` also records how many were discarded.
+    day and ``_id`` of earlier batches are carried in the ``progress`` table. Within a
+    batch only the first document of a day can raise the latest day, so the running
+    maximum takes one row per day; each rise closes the days that the watermark passes,
+    and a document is late when it comes after its day was closed. Per-batch day counts
+    go to ``counts``; ``progress`` also records how many were discarded.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = batch.select("_id", activity_date("date").alias("day"), is_station("vehicle").alias("station"))
-        carried_day, carried_id = None, None
-        if batch_id > 0 and Collection(progress).exists(spark):
-            row = batch_table(spark, progress, before=batch_id).agg(F.max("max_day"), F.max("max_id")).first()
-            carried_day, carried_id = row[0], row[1]
-            first_id = batch.agg(F.min("_id")).first()[0]
-            if carried_id is not None and first_id is not None and first_id <= carried_id:
-                raise ValueError(f"batch {batch_id} is not in _id order: {first_id} after {carried_id}")
-        width = max(int(spark.conf.get("spark.sql.shuffle.partitions") or 8), 1)
-        scanned = prefix_max(days, "_id", F.col("day"), "_seen", width)
-        seen = F.greatest("_seen", F.lit(carried_day).cast("date")) if carried_day is not None else F.col("_seen")
-        marked = scanned.withColumn("_wm", F.date_sub(seen, allowance_days)).withColumn(
-            "late", F.col("day").isNotNull() & F.col("_wm").isNotNull() & (F.col("day") < F.col("_wm"))
-        ).persist()
+        days = batch.select("_id", activity_date("date").alias("day"), is_station("vehicle").alias("station")).persist()
+        firsts = days.groupBy("day").agg(
+            F.min("_id").alias("_first"), F.max("_id").alias("_last"), F.bool_or(F.col("_id").isNull()).alias("_unnamed"), F.count(F.lit(1)).alias("_documents")
+        )
+        # A missing ``_id`` comes before all others.
+        firsts = firsts.withColumn("_at", F.when(F.col("_unnamed"), "").otherwise(F.col("_first")))
+        scanned = prefix_max(firsts, "_at", F.col("day"), "_seen", 1).persist()
         try:
-            kept = marked.where(F.col("day").isNotNull() & ~F.col("late"))
-            per_day = kept.groupBy(F.col("day").alias("activity_date")).agg(
-                F.count(F.lit(1)).alias("documents"), F.sum(F.col("station").cast("long")).alias("station_documents")
+            late = F.col("_id") > F.col("_closed")
+            if batch_id > 0 and Collection(progress).exists(spark):
+                carried_day, carried_id = batch_table(spark, progress, before=batch_id).agg(F.max("max_day"), F.max("max_id")).first()
+                first_id = scanned.agg(F.min("_first")).first()[0]
+                if carried_id is not None and first_id is not None and first_id <= carried_id:
+                    raise ValueError(f"batch {batch_id} is not in _id order: {first_id} after {carried_id}")
+                if carried_day is not None:
+                    late |= F.col("day") < F.date_sub(F.lit(carried_day), allowance_days)
+            rises = scanned.where(F.col("_seen").isNull() | (F.col("day") > F.col("_seen"))).select(
+                F.date_sub("_seen", allowance_days).alias("_from"), F.date_sub("day", allowance_days).alias("_until"), F.col("_at").alias("_closed")
+            )
+            # A rise closes the days from the watermark before it to the one after it.
+            passed = (F.col("_from").isNull() | (F.col("day") >= F.col("_from"))) & (F.col("day") < F.col("_until"))
+            closed = scanned.select("day").join(F.broadcast(rises), passed).select("day", "_closed")
+            marked = days.where(F.col("day").isNotNull()).join(F.broadcast(closed), "day", "left").withColumn("late", F.coalesce(late, F.lit(False)))
+            per_day = marked.groupBy(F.col("day").alias("activity_date")).agg(
+                F.count_if(~F.col("late")).alias("documents"),
+                F.count_if(~F.col("late") & F.col("station")).alias("station_documents"),
+                F.count_if("late").alias("late"),
             )
-            per_day.write.mode("overwrite").parquet(_batch_dir(counts, batch_id))
-            marked.agg(
+            # Late documents are counted while the days are written.
+            discarded = Observation()
+            kept = per_day.observe(discarded, F.sum("late").alias("late")).where(F.col("documents") > 0).drop("late")
+            kept.write.mode("overwrite").parquet(_batch_dir(counts, batch_id))
+            scanned.agg(
                 F.max("day").alias("max_day"),
-                F.max("_id").alias("max_id"),
-                F.sum(F.col("late").cast("long")).alias("discarded_late"),
-                F.sum(F.col("day").isNull().cast("long")).alias("discarded_undated"),
+                F.max("_last").alias("max_id"),
+                F.max(F.lit(discarded.get["late"] or 0).cast("long")).alias("discarded_late"),
+                F.sum(F.when(F.col("day").isNull(), F.col("_documents")).otherwise(0)).alias("discarded_undated"),
             ).write.mode("overwrite").parquet(_batch_dir(progress, batch_id))
         finally:
-            marked.unpersist()
+            scanned.unpersist()
+            days.unpersist()
 
     return _start(stream, checkpoint, handle, once=once)
 
