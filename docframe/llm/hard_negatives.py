@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docframe.llm.batches import release_memory, with_columns
-from docframe.session import read_table, stored
+from docframe.operators.records import numbered
+from docframe.session import Workspace, read_table, stored
 
 _BITS = 4
 _SLICE = 256
 _EXACT = float(2**53)
+#: Pairs of an anchor set and a block that a task scores at most.
+_PAIRS = 32
 
 
 def hilbert_places(cells: np.ndarray, bits: int = _BITS) -> np.ndarray:
@@ -127,15 +130,15 @@ def _vectors(packed: dict) -> np.ndarray:
 
 
 def blocks_to_read(anchors: DataFrame, blocks: DataFrame, same_label: bool, page: int = 1024) -> DataFrame:
-    """The pairs ``anchor_set``, ``block`` in which a window of an anchor can hold a row.
+    """The pairs ``anchor_set``, ``block`` in which a window of an anchor can hold a row, and their number of ``scores``.
 
-    Reads only the zone maps, in pages of ``page`` blocks. An anchor's products with the least and
+    Reads only the zone maps and row counts, in pages of ``page`` blocks. An anchor's products with the least and
     greatest value of each dimension, the smaller and the larger summed, bound its scores in a block.
     """
-    zones = blocks.select("block", "dim", "least", "greatest", "first_label", "last_label")
+    zones = blocks.select("block", "dim", "least", "greatest", "first_label", "last_label", F.size("ids").alias("rows"))
     pages = max(1, -(-zones.count() // page))
     paged = zones.withColumn("page", F.pmod(F.xxhash64("block"), F.lit(pages)).cast("int")).groupBy("page", "dim")
-    paged = paged.agg(F.collect_list(F.struct("block", "least", "greatest", "first_label", "last_label")).alias("zones"))
+    paged = paged.agg(F.collect_list(F.struct("block", "least", "greatest", "first_label", "last_label", "rows")).alias("zones"))
     asked = anchors.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,11 +153,27 @@ def blocks_to_read(anchors: DataFrame, blocks: DataFrame, same_label: bool, page
                 meets &= (labels[:, None] >= first) & (labels[:, None] <= last)
             else:
                 meets &= (labels[:, None] != first) | (labels[:, None] != last)
-            found = [z["block"] for z, some in zip(row["zones"], meets.any(0)) if some]
-            yield pa.RecordBatch.from_arrays([pa.array([row["anchor_set"]] * len(found), pa.int64()), pa.array(found, pa.int64())], ["anchor_set", "block"])
+            found = [(row["anchor_set"], z["block"], n * z["rows"]) for z, some in zip(row["zones"], meets.any(0)) if some]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["anchor_set", "block", "scores"])
 
     joined = asked.join(paged, ["page", "dim"]).select("anchor_set", "dim", "ids", "labels", "vectors", "lows", "highs", "zones")
-    return joined.mapInArrow(run, "anchor_set long, block long")
+    return joined.mapInArrow(run, "anchor_set long, block long, scores long")
+
+
+def dealt(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """``pairs`` with ``task``, equally many for each task, and the number of tasks.
+
+    Tasks take pairs of about the same number of ``scores``, so none has far more work than most. A block that many
+    anchor sets read is shared among tasks; its pairs are neighbours, so few tasks need a copy of it.
+    """
+    spark = pairs.sparkSession
+    with Workspace(spark, "pairs") as kept:
+        pairs = kept.store(pairs)
+        count = pairs.count()
+        each = max(1, min(_PAIRS, -(-count // (4 * spark.sparkContext.defaultParallelism))))
+        placed = numbered(pairs, [F.desc("scores"), F.col("block"), F.col("anchor_set")], kept)
+        task = F.floor((F.col("position") - 1) / each).cast("int").alias("task")
+        return stored(placed.select("anchor_set", "block", task), "pairs"), max(1, -(-count // each))
 
 
 def best_in_windows(anchors: DataFrame, blocks: DataFrame, k: int, same_label: bool, set_rows: int = 1024) -> DataFrame:
@@ -193,8 +212,10 @@ def best_in_windows(anchors: DataFrame, blocks: DataFrame, k: int, same_label: b
     def whole(df: DataFrame, name: str, key: str, *more: str) -> DataFrame:
         return df.select(key, F.struct("dim", "ids", "labels", "vectors", *more).alias(name))
 
-    pairs = blocks_to_read(sets, blocks, same_label)
-    tiles = pairs.join(whole(sets, "anchor", "anchor_set", "lows", "highs"), "anchor_set").join(whole(blocks, "rows", "block"), "block")
+    pairs, tasks = dealt(blocks_to_read(sets, blocks, same_label))
+    asking = pairs.join(whole(sets, "anchor", "anchor_set", "lows", "highs"), "anchor_set").repartitionById(tasks, "task")
+    asked = pairs.select("task", "block").distinct().join(whole(blocks, "rows", "block"), "block").repartitionById(tasks, "task")
+    tiles = asking.join(asked, ["task", "block"])
     found = tiles.select("anchor", "rows").mapInArrow(run, "anchor_id long, window int, id long, score long")
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

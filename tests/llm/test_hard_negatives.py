@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from docframe.llm.hard_negatives import best_in_windows, blocks_to_read, hard_negatives, hilbert_places, in_curve_order, pack
+from docframe.llm.hard_negatives import best_in_windows, blocks_to_read, dealt, hard_negatives, hilbert_places, in_curve_order, pack
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -69,3 +69,23 @@ def test_clustered_vectors_need_few_blocks(spark):
         scores = v @ v[anchor]
         want = sorted((-s, i) for i, s in enumerate(scores.tolist()) if i != anchor and label[i] == label[anchor] and s >= 2000)[:5]
         assert [(-r["score"], r["id"]) for r in found.where(F.col("anchor_id") == anchor).orderBy("rank").collect()] == want
+
+
+def test_a_block_that_most_anchors_read_is_shared_among_tasks(spark):
+    # Block 0 is read by all of 900 anchor sets, the others by one each; every tenth set is small.
+    rows = [(a, b, 10 if a % 10 == 0 else 1000) for a in range(900) for b in {0, a}]
+    pairs, tasks = dealt(spark.createDataFrame(rows, "anchor_set long, block long, scores long"))
+    found = pairs.collect()
+    assert sorted((r["anchor_set"], r["block"]) for r in found) == sorted(r[:2] for r in rows)
+    scores, work = {r[:2]: r[2] for r in rows}, [0] * tasks
+    for r in found:
+        work[r["task"]] += scores[r["anchor_set"], r["block"]]
+    assert tasks > 50 and max(work) == sorted(work)[tasks // 2]
+
+
+def test_anchors_are_scored_in_the_tasks_they_are_dealt_to(spark):
+    df = spark.createDataFrame([(i, lab, v) for i, v, lab in made(640, 3)], "id long, label long, v array<double>")
+    blocks = pack(in_curve_order(df, 80), 80).withColumn("block", F.monotonically_increasing_id()).cache()
+    asked = df.where("id < 64").withColumn("lows", F.array(F.lit(float("-inf")))).withColumn("highs", F.array(F.lit(float("inf"))))
+    plan = best_in_windows(asked, blocks, 5, False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("direct_shuffle_partition_id(task") == 2
